@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apilens.operators import checks, jobs, traffic
+from apilens.operators import approx, checks, jobs, traffic
 from apilens.sources.tables import Tables
 
 
@@ -225,3 +225,25 @@ def daily_task_summary(spark, root):
 
 def duplicate_keys(spark, root):
     return checks.duplicate_log_ids(_logs(spark, root))
+
+
+# ---- estimates
+
+def approx_unique_ips(spark, root):
+    return approx.approx_unique_ips(_logs(spark, root))
+
+
+def approx_distinct_keys(spark, root):
+    return approx.approx_distinct_keys(_logs(spark, root))
+
+
+def approx_hourly_unique_visitors(spark, root):
+    return approx.approx_hourly_unique_visitors(_logs(spark, root))
+
+
+def approx_hour_of_day_unique_ips(spark, root):
+    return approx.approx_hour_of_day_unique_ips(_logs(spark, root))
+
+
+def approx_top_params(spark, root):
+    return approx.approx_top_params(_logs(spark, root))
