@@ -10,12 +10,17 @@ change them.
 NULL and negative limits are excluded and 0 is kept. Each report keeps its own
 filter, exactly as described in its docstring.
 
-Scale notes: removing redeliveries is one shuffle on ``log_id`` (hash
-partitioned, with map-side partial aggregation, so a hot client or hour does
-not skew it). The reports then aggregate with partial + final hash aggregates.
-Hour and day keys have a few thousand values at most, so their final stages
-are tiny. Exact distinct counts aggregate on (bucket, client) first, which
-collapses a hot client to one row per map task.
+Every report takes ``deduplicated=False``; pass True when the frame already
+holds one row per ``log_id`` (as ``apilens.plans.publish`` does after removing
+copies once for all reports). Reports that need no de-duplication accept the
+flag too, so every report has the same signature.
+
+Scale notes: removing redeliveries is one hash aggregate (``distinct`` over
+the few projected columns) with one shuffle; rows are hash partitioned, so a
+hot client or hour does not skew it. The reports then aggregate with partial
++ final hash aggregates. Hour and day keys have a few thousand values at
+most, so their final stages are tiny. Exact distinct counts aggregate on
+(bucket, client) first, which collapses a hot client to one row per map task.
 """
 
 from __future__ import annotations
@@ -40,13 +45,18 @@ def _one():
     return F.lit(1).cast("int").alias("id")
 
 
-def unique_requests(logs: DataFrame, *columns: str) -> DataFrame:
+def unique_requests(logs: DataFrame, *columns: str, deduplicated: bool = False) -> DataFrame:
     """One row per ``log_id``, keeping only ``columns`` (all when none given).
 
-    Redelivered rows are exact copies, so any copy represents the request.
+    Redelivered rows are exact copies, so removing copies is a ``distinct``
+    over the kept columns: a hash aggregate keyed by the whole projected row
+    (no sort, and partial aggregation is skipped on its own when rows are
+    mostly unique). Pass ``deduplicated=True`` when ``logs`` already holds
+    one row per ``log_id``; the frame is then only projected.
     """
     cols = list(dict.fromkeys(["log_id", *columns])) if columns else logs.columns
-    return logs.select(*cols).dropDuplicates(["log_id"])
+    projected = logs.select(*cols)
+    return projected if deduplicated else projected.distinct()
 
 
 def metered(df: DataFrame) -> DataFrame:
@@ -60,62 +70,65 @@ def _single(df: DataFrame, value, name: str) -> DataFrame:
 # ---------------------------------------------------------------- single-row metrics
 
 
-def total_requests(logs: DataFrame) -> DataFrame:
+def total_requests(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """All requests ever logged, one row: (id = 1, total)."""
-    return _single(unique_requests(logs), count_rows(), "total")
+    return _single(unique_requests(logs, deduplicated=deduplicated), count_rows(), "total")
 
 
-def status_path_requests(logs: DataFrame, path: str = STATUS_PATH) -> DataFrame:
+def status_path_requests(
+    logs: DataFrame, path: str = STATUS_PATH, deduplicated: bool = False
+) -> DataFrame:
     """Metered requests whose path equals ``path`` exactly (case-sensitive)."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "path"))
+    req = metered(unique_requests(logs, "ratelimit_limit", "path", deduplicated=deduplicated))
     return _single(req, F.count_if(F.col("path") == F.lit(path)), "total")
 
 
-def unique_ips(logs: DataFrame) -> DataFrame:
+def unique_ips(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Exact number of distinct non-NULL clients over every row."""
     return _single(logs, F.count_distinct("hashed_ip"), "total")
 
 
-def status_total(logs: DataFrame, status: int) -> DataFrame:
+def status_total(logs: DataFrame, status: int, deduplicated: bool = False) -> DataFrame:
     """Metered requests answered with ``status``, one row: (id = 1, total)."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "status"))
+    req = metered(unique_requests(logs, "ratelimit_limit", "status", deduplicated=deduplicated))
     return _single(req, F.count_if(F.col("status") == F.lit(status)), "total")
 
 
-def status_200(logs: DataFrame) -> DataFrame:
-    return status_total(logs, 200)
+def status_200(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return status_total(logs, 200, deduplicated)
 
 
-def status_404(logs: DataFrame) -> DataFrame:
-    return status_total(logs, 404)
+def status_404(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return status_total(logs, 404, deduplicated)
 
 
-def status_500(logs: DataFrame) -> DataFrame:
-    return status_total(logs, 500)
+def status_500(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return status_total(logs, 500, deduplicated)
 
 
-def status_503(logs: DataFrame) -> DataFrame:
-    return status_total(logs, 503)
+def status_503(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return status_total(logs, 503, deduplicated)
 
 
-def requests_with_key(logs: DataFrame) -> DataFrame:
+def requests_with_key(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Metered requests that carried an API key; ``''`` counts as a key."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "api_key"))
+    req = metered(unique_requests(logs, "ratelimit_limit", "api_key", deduplicated=deduplicated))
     return _single(req, F.count("api_key"), "total")
 
 
-def max_ratelimit_used(logs: DataFrame) -> DataFrame:
+def max_ratelimit_used(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Peak quota use over every row; may be negative, NULL when none."""
     return _single(logs, F.max("ratelimit_used"), "max_used")
 
 
-def avg_ratelimit_used(logs: DataFrame) -> DataFrame:
+def avg_ratelimit_used(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean quota use over requests whose use is non-negative."""
-    req = unique_requests(logs, "ratelimit_used").where(F.col("ratelimit_used") >= 0)
+    req = unique_requests(logs, "ratelimit_used", deduplicated=deduplicated)
+    req = req.where(F.col("ratelimit_used") >= 0)
     return _single(req, F.avg("ratelimit_used"), "avg_used")
 
 
-def max_ratelimit_limit(logs: DataFrame) -> DataFrame:
+def max_ratelimit_limit(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Largest quota among metered rows; NULL when there are none."""
     return _single(metered(logs), F.max("ratelimit_limit"), "max_limit")
 
@@ -125,7 +138,7 @@ def bucket_count(buckets: DataFrame) -> DataFrame:
     return _single(buckets, count_rows(), "total")
 
 
-def distinct_keys(logs: DataFrame) -> DataFrame:
+def distinct_keys(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Exact number of distinct non-NULL API keys among metered rows."""
     return _single(metered(logs), F.count_distinct("api_key"), "total")
 
@@ -140,13 +153,15 @@ def _status_counts(status="status"):
 STATUS_COLUMNS = [f"status_{code}" for code in TRACKED_STATUSES]
 
 
-def status_breakdown(logs: DataFrame) -> DataFrame:
+def status_breakdown(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row with a count per tracked status code; 0 for an unseen code."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "status"))
+    req = metered(unique_requests(logs, "ratelimit_limit", "status", deduplicated=deduplicated))
     return req.agg(*_status_counts()).select(_one(), *STATUS_COLUMNS)
 
 
-def traffic_overview(logs: DataFrame, buckets: DataFrame) -> DataFrame:
+def traffic_overview(
+    logs: DataFrame, buckets: DataFrame, deduplicated: bool = False
+) -> DataFrame:
     """Every single-row metric side by side, each with its own filter.
 
     The counts that need redeliveries removed share one pass over the unique
@@ -156,7 +171,8 @@ def traffic_overview(logs: DataFrame, buckets: DataFrame) -> DataFrame:
     expand every row.
     """
     req = unique_requests(
-        logs, "ratelimit_limit", "ratelimit_used", "path", "status", "api_key"
+        logs, "ratelimit_limit", "ratelimit_used", "path", "status", "api_key",
+        deduplicated=deduplicated,
     )
     m = is_metered()
     counts = req.agg(
@@ -196,30 +212,30 @@ def traffic_overview(logs: DataFrame, buckets: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- categorical breakdowns
 
 
-def requests_by_api_version(logs: DataFrame) -> DataFrame:
+def requests_by_api_version(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Metered requests per API version; NULL is its own group."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "api_version"))
+    req = metered(unique_requests(logs, "ratelimit_limit", "api_version", deduplicated=deduplicated))
     return req.groupBy(F.col("api_version").alias("version")).agg(count_rows().alias("total"))
 
 
-def requests_by_method(logs: DataFrame) -> DataFrame:
+def requests_by_method(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Metered requests per HTTP method, case-sensitive; NULL is its own group."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "method"))
+    req = metered(unique_requests(logs, "ratelimit_limit", "method", deduplicated=deduplicated))
     return req.groupBy("method").agg(count_rows().alias("total"))
 
 
-def param_usage(logs: DataFrame) -> DataFrame:
+def param_usage(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests per top-level parameter name, over every request.
 
     A request contributes each distinct top-level name of its JSON-object
     ``params`` once; other values contribute nothing.
     """
-    req = unique_requests(logs, "params")
+    req = unique_requests(logs, "params", deduplicated=deduplicated)
     names = req.select(F.explode(param_names("params")).alias("param"))
     return names.groupBy("param").agg(count_rows().alias("total"))
 
 
-def top_params(logs: DataFrame, k: int = 10) -> DataFrame:
+def top_params(logs: DataFrame, k: int = 10, deduplicated: bool = False) -> DataFrame:
     """The ``k`` parameter names used by the most requests.
 
     Ties are broken by name in code-point order, which makes the report
@@ -236,43 +252,53 @@ def _hourly(df: DataFrame, *aggs) -> DataFrame:
     return df.groupBy(hour_bucket("created_at").alias("hour")).agg(*aggs)
 
 
-def hourly_error_rate(logs: DataFrame) -> DataFrame:
+def hourly_error_rate(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Percent of each hour's requests with status >= 400; NULL status counts
     in the denominator only."""
-    req = unique_requests(logs, "created_at", "status")
+    req = unique_requests(logs, "created_at", "status", deduplicated=deduplicated)
     return _hourly(req, percent_of_rows(F.col("status") >= ERROR_STATUS).alias("error_pct"))
 
 
-def hourly_requests(logs: DataFrame) -> DataFrame:
+def hourly_requests(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests per clock hour; a NULL timestamp forms a NULL hour."""
-    req = unique_requests(logs, "created_at")
+    req = unique_requests(logs, "created_at", deduplicated=deduplicated)
     return _hourly(req, count_rows().alias("requests"))
 
 
-def hourly_unique_visitors(logs: DataFrame) -> DataFrame:
+def hourly_unique_visitors(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Exact distinct clients per clock hour; 0 for an hour with none."""
     return _hourly(logs, F.count_distinct("hashed_ip").alias("visitors"))
 
 
-def hourly_ratelimit_used(logs: DataFrame) -> DataFrame:
+def hourly_ratelimit_used(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean quota use of metered requests per hour, negative use included."""
-    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", "ratelimit_used"))
+    req = metered(
+        unique_requests(
+            logs, "created_at", "ratelimit_limit", "ratelimit_used", deduplicated=deduplicated
+        )
+    )
     return _hourly(req, F.avg("ratelimit_used").alias("avg_used"))
 
 
-def hourly_process_time(logs: DataFrame) -> DataFrame:
+def hourly_process_time(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Mean latency (ms) of metered requests per hour."""
-    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", "process_time"))
+    req = metered(
+        unique_requests(
+            logs, "created_at", "ratelimit_limit", "process_time", deduplicated=deduplicated
+        )
+    )
     return _hourly(req, F.avg("process_time").alias("avg_ms"))
 
 
-def hourly_under_200ms(logs: DataFrame, threshold_ms: int = FAST_MS) -> DataFrame:
+def hourly_under_200ms(
+    logs: DataFrame, threshold_ms: int = FAST_MS, deduplicated: bool = False
+) -> DataFrame:
     """Percent of each hour's requests served in strictly under ``threshold_ms``."""
-    req = unique_requests(logs, "created_at", "process_time")
+    req = unique_requests(logs, "created_at", "process_time", deduplicated=deduplicated)
     return _hourly(req, percent_of_rows(F.col("process_time") < threshold_ms).alias("fast_pct"))
 
 
-def hourly_traffic_summary(logs: DataFrame) -> DataFrame:
+def hourly_traffic_summary(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row per hour with requests, error rate, visitors, fast share, mean
     quota use and mean latency, each under its own report's filter.
 
@@ -282,7 +308,7 @@ def hourly_traffic_summary(logs: DataFrame) -> DataFrame:
     """
     req = unique_requests(
         logs, "created_at", "status", "hashed_ip", "process_time",
-        "ratelimit_limit", "ratelimit_used",
+        "ratelimit_limit", "ratelimit_used", deduplicated=deduplicated,
     )
     m = is_metered()
     return _hourly(
@@ -307,13 +333,13 @@ def _hour_of_day(df: DataFrame, agg) -> DataFrame:
     )
 
 
-def hour_of_day_requests(logs: DataFrame) -> DataFrame:
+def hour_of_day_requests(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Metered requests per hour of the day, over the whole history."""
-    req = metered(unique_requests(logs, "created_at", "ratelimit_limit"))
+    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", deduplicated=deduplicated))
     return _hour_of_day(req, count_rows())
 
 
-def hour_of_day_unique_ips(logs: DataFrame) -> DataFrame:
+def hour_of_day_unique_ips(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Exact distinct clients of metered rows per hour of the day."""
     return _hour_of_day(metered(logs), F.count_distinct("hashed_ip"))
 
@@ -321,10 +347,10 @@ def hour_of_day_unique_ips(logs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- daily status reports
 
 
-def daily_status(logs: DataFrame, status: int) -> DataFrame:
+def daily_status(logs: DataFrame, status: int, deduplicated: bool = False) -> DataFrame:
     """Metered requests answered with ``status`` per day; days without any
     have no row."""
-    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", "status"))
+    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", "status", deduplicated=deduplicated))
     return (
         req.where(F.col("status") == F.lit(status))
         .groupBy(day_bucket("created_at").alias("day"))
@@ -332,41 +358,41 @@ def daily_status(logs: DataFrame, status: int) -> DataFrame:
     )
 
 
-def daily_status_200(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 200)
+def daily_status_200(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 200, deduplicated)
 
 
-def daily_status_302(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 302)
+def daily_status_302(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 302, deduplicated)
 
 
-def daily_status_400(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 400)
+def daily_status_400(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 400, deduplicated)
 
 
-def daily_status_404(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 404)
+def daily_status_404(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 404, deduplicated)
 
 
-def daily_status_405(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 405)
+def daily_status_405(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 405, deduplicated)
 
 
-def daily_status_429(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 429)
+def daily_status_429(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 429, deduplicated)
 
 
-def daily_status_500(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 500)
+def daily_status_500(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 500, deduplicated)
 
 
-def daily_status_503(logs: DataFrame) -> DataFrame:
-    return daily_status(logs, 503)
+def daily_status_503(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return daily_status(logs, 503, deduplicated)
 
 
-def daily_status_breakdown(logs: DataFrame) -> DataFrame:
+def daily_status_breakdown(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per day, the tracked status counts of metered requests side by side."""
-    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", "status"))
+    req = metered(unique_requests(logs, "created_at", "ratelimit_limit", "status", deduplicated=deduplicated))
     return (
         req.where(F.col("status").isin(*TRACKED_STATUSES))
         .groupBy(day_bucket("created_at").alias("day"))

@@ -22,6 +22,8 @@ class Inputs:
     logs: DataFrame
     tasks: DataFrame
     buckets: DataFrame
+    # True when ``logs`` already holds one row per log_id.
+    logs_unique: bool = False
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Report:
 
 
 def _logs(fn):
-    return lambda i: fn(i.logs)
+    return lambda i: fn(i.logs, deduplicated=i.logs_unique)
 
 
 def _tasks(fn):

@@ -9,8 +9,8 @@ Scale notes: about thirty reports read the access log, and most count each
 delivery id once. Instead of removing redeliveries once per report (one full
 shuffle each), the publish removes them once, checkpoints the result to the
 cluster's checkpoint folder, and builds every log report from that copy. The
-checkpoint keeps its hash partitioning on ``log_id``, so the reports' own
-de-duplication needs no second shuffle. Reports are independent Spark jobs
+reports read it with ``deduplicated=True``, so none of them shuffles the log
+again; each only runs its own small aggregate. Reports are independent Spark jobs
 and are submitted from a few threads at once so the cluster stays busy while
 small jobs start and finish.
 """
@@ -36,9 +36,11 @@ class DuplicateKey(ValueError):
 
 
 def share_unique_log(logs: DataFrame) -> DataFrame:
-    """The access log with redeliveries removed, materialized once in the
-    checkpoint folder (which survives the loss of executors)."""
-    return unique_requests(logs).checkpoint(eager=True)
+    """The access log with redeliveries removed, without the arrival time no
+    report reads, materialized once in the checkpoint folder (which survives
+    the loss of executors)."""
+    cols = [c for c in logs.columns if c != "received_at"]
+    return unique_requests(logs, *cols).checkpoint(eager=True)
 
 
 def publish_one(spark: SparkSession, inputs: Inputs, name: str, root: str) -> tuple[str, int]:
@@ -70,7 +72,10 @@ def publish_reports(
     if not names:
         return spark.createDataFrame([], "report string, rows bigint")
     shared = Inputs(
-        logs=share_unique_log(inputs.logs), tasks=inputs.tasks, buckets=inputs.buckets
+        logs=share_unique_log(inputs.logs),
+        tasks=inputs.tasks,
+        buckets=inputs.buckets,
+        logs_unique=True,
     )
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda n: publish_one(spark, shared, n, root), names))
