@@ -1,6 +1,9 @@
 """The published reports: name -> how to compute it and its unique key.
 
-Every report reads the access log, the run table or the bucket table. The
+Every report reads the access log, the run table or the bucket table. Count,
+sum and mean reports of the log roll up from one hourly traffic cube
+(``apilens.operators.rollup``), so publishing them reads the log once; the
+distinct-count and parameter reports read the log's columns they need. The
 first column of each report is its key; a publish refuses a report whose key
 repeats a non-NULL value.
 """
@@ -12,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from apilens.operators import jobs, traffic
+from apilens.operators import jobs, rollup, traffic
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,13 @@ class Inputs:
     buckets: DataFrame
     # True when ``logs`` already holds one row per log_id.
     logs_unique: bool = False
+    # The hourly traffic cube of ``logs``, when already computed.
+    cube: DataFrame | None = None
+
+    def traffic_cube(self) -> DataFrame:
+        if self.cube is not None:
+            return self.cube
+        return rollup.traffic_cube(self.logs, deduplicated=self.logs_unique)
 
 
 @dataclass(frozen=True)
@@ -37,6 +47,10 @@ def _logs(fn):
     return lambda i: fn(i.logs, deduplicated=i.logs_unique)
 
 
+def _cube(fn, *args):
+    return lambda i: fn(i.traffic_cube(), *args)
+
+
 def _tasks(fn):
     return lambda i: fn(i.tasks)
 
@@ -46,39 +60,39 @@ _ENTRIES = [
     Report("daily_task_requests", _tasks(jobs.daily_task_requests), "date"),
     Report("daily_task_count", _tasks(jobs.daily_task_count), "date"),
     Report("daily_task_deltas", _tasks(jobs.daily_task_deltas), "date"),
-    Report("total_requests", _logs(traffic.total_requests), "id"),
-    Report("status_path_requests", _logs(traffic.status_path_requests), "id"),
+    Report("total_requests", _cube(rollup.total_requests), "id"),
+    Report("status_path_requests", _cube(rollup.status_path_requests), "id"),
     Report("unique_ips", _logs(traffic.unique_ips), "id"),
-    Report("status_200", _logs(traffic.status_200), "id"),
-    Report("status_404", _logs(traffic.status_404), "id"),
-    Report("status_500", _logs(traffic.status_500), "id"),
-    Report("status_503", _logs(traffic.status_503), "id"),
-    Report("requests_with_key", _logs(traffic.requests_with_key), "id"),
-    Report("max_ratelimit_used", _logs(traffic.max_ratelimit_used), "id"),
-    Report("avg_ratelimit_used", _logs(traffic.avg_ratelimit_used), "id"),
-    Report("max_ratelimit_limit", _logs(traffic.max_ratelimit_limit), "id"),
+    Report("status_200", _cube(rollup.status_total, 200), "id"),
+    Report("status_404", _cube(rollup.status_total, 404), "id"),
+    Report("status_500", _cube(rollup.status_total, 500), "id"),
+    Report("status_503", _cube(rollup.status_total, 503), "id"),
+    Report("requests_with_key", _cube(rollup.requests_with_key), "id"),
+    Report("max_ratelimit_used", _cube(rollup.max_ratelimit_used), "id"),
+    Report("avg_ratelimit_used", _cube(rollup.avg_ratelimit_used), "id"),
+    Report("max_ratelimit_limit", _cube(rollup.max_ratelimit_limit), "id"),
     Report("bucket_count", lambda i: traffic.bucket_count(i.buckets), "id"),
     Report("distinct_keys", _logs(traffic.distinct_keys), "id"),
-    Report("status_breakdown", _logs(traffic.status_breakdown), "id"),
-    Report("requests_by_api_version", _logs(traffic.requests_by_api_version), "version"),
-    Report("requests_by_method", _logs(traffic.requests_by_method), "method"),
+    Report("status_breakdown", _cube(rollup.status_breakdown), "id"),
+    Report("requests_by_api_version", _cube(rollup.requests_by_api_version), "version"),
+    Report("requests_by_method", _cube(rollup.requests_by_method), "method"),
     Report("top_params", _logs(traffic.top_params), "param"),
-    Report("hourly_error_rate", _logs(traffic.hourly_error_rate), "hour"),
-    Report("hourly_requests", _logs(traffic.hourly_requests), "hour"),
-    Report("hour_of_day_requests", _logs(traffic.hour_of_day_requests), "hour_of_day"),
+    Report("hourly_error_rate", _cube(rollup.hourly_error_rate), "hour"),
+    Report("hourly_requests", _cube(rollup.hourly_requests), "hour"),
+    Report("hour_of_day_requests", _cube(rollup.hour_of_day_requests), "hour_of_day"),
     Report("hourly_unique_visitors", _logs(traffic.hourly_unique_visitors), "hour"),
     Report("hour_of_day_unique_ips", _logs(traffic.hour_of_day_unique_ips), "hour_of_day"),
-    Report("hourly_ratelimit_used", _logs(traffic.hourly_ratelimit_used), "hour"),
-    Report("hourly_process_time", _logs(traffic.hourly_process_time), "hour"),
-    Report("hourly_under_200ms", _logs(traffic.hourly_under_200ms), "hour"),
-    Report("daily_status_200", _logs(traffic.daily_status_200), "day"),
-    Report("daily_status_302", _logs(traffic.daily_status_302), "day"),
-    Report("daily_status_400", _logs(traffic.daily_status_400), "day"),
-    Report("daily_status_404", _logs(traffic.daily_status_404), "day"),
-    Report("daily_status_405", _logs(traffic.daily_status_405), "day"),
-    Report("daily_status_429", _logs(traffic.daily_status_429), "day"),
-    Report("daily_status_500", _logs(traffic.daily_status_500), "day"),
-    Report("daily_status_503", _logs(traffic.daily_status_503), "day"),
+    Report("hourly_ratelimit_used", _cube(rollup.hourly_ratelimit_used), "hour"),
+    Report("hourly_process_time", _cube(rollup.hourly_process_time), "hour"),
+    Report("hourly_under_200ms", _cube(rollup.hourly_under_200ms), "hour"),
+    Report("daily_status_200", _cube(rollup.daily_status, 200), "day"),
+    Report("daily_status_302", _cube(rollup.daily_status, 302), "day"),
+    Report("daily_status_400", _cube(rollup.daily_status, 400), "day"),
+    Report("daily_status_404", _cube(rollup.daily_status, 404), "day"),
+    Report("daily_status_405", _cube(rollup.daily_status, 405), "day"),
+    Report("daily_status_429", _cube(rollup.daily_status, 429), "day"),
+    Report("daily_status_500", _cube(rollup.daily_status, 500), "day"),
+    Report("daily_status_503", _cube(rollup.daily_status, 503), "day"),
 ]
 
 REPORTS: dict[str, Report] = {r.name: r for r in _ENTRIES}

@@ -5,14 +5,14 @@ new version under ``<root>/<report>``. The previous version stays readable
 until the new one is complete, a failed write leaves it current, and a report
 whose key repeats a non-NULL value is refused.
 
-Scale notes: about thirty reports read the access log, and most count each
-delivery id once. Instead of removing redeliveries once per report (one full
-shuffle each), the publish removes them once, checkpoints the result to the
-cluster's checkpoint folder, and builds every log report from that copy. The
-reports read it with ``deduplicated=True``, so none of them shuffles the log
-again; each only runs its own small aggregate. Reports are independent Spark jobs
-and are submitted from a few threads at once so the cluster stays busy while
-small jobs start and finish.
+Scale notes: about thirty reports read the access log. The count, sum and
+mean reports roll up from one hourly traffic cube (one pass over the log,
+one de-duplication shuffle of its narrow projection), which is checkpointed
+to the cluster's checkpoint folder and is small: its rows grow with hours x
+status codes x methods, not with requests. The five distinct-count and
+parameter reports read only the log columns they need. Reports are
+independent Spark jobs and are submitted from a few threads at once so the
+cluster stays busy while small jobs start and finish.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from apilens.operators.checks import duplicate_keys
-from apilens.operators.traffic import unique_requests
 from apilens.plans.catalog import REPORTS, Inputs
 from apilens.sinks.versioned import VersionedTable
 
@@ -35,24 +34,29 @@ class DuplicateKey(ValueError):
     pass
 
 
-def share_unique_log(logs: DataFrame) -> DataFrame:
-    """The access log with redeliveries removed, without the arrival time no
-    report reads, materialized once in the checkpoint folder (which survives
-    the loss of executors)."""
-    cols = [c for c in logs.columns if c != "received_at"]
-    return unique_requests(logs, *cols).checkpoint(eager=True)
+def shared_cube(inputs: Inputs) -> DataFrame:
+    """The hourly traffic cube, materialized once in the checkpoint folder
+    (which survives the loss of executors) and shared by the reports."""
+    return inputs.traffic_cube().checkpoint(eager=True)
 
 
 def publish_one(spark: SparkSession, inputs: Inputs, name: str, root: str) -> tuple[str, int]:
-    """Build, check and write one report; returns (name, rows read back)."""
+    """Build, check and publish one report; returns (name, rows stored).
+
+    The report is computed once, straight into a staged version. The key
+    check and the row count then read the stored files, and the version
+    becomes current only if the key never repeats.
+    """
     report = REPORTS[name]
-    df = report.build(inputs).checkpoint(eager=True)
-    dupes = duplicate_keys(df, report.key).limit(1).collect()
+    table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
+    version = table.stage(report.build(inputs))
+    stored = table.read_staged(version)
+    dupes = duplicate_keys(stored, report.key).limit(1).collect()
     if dupes:
         raise DuplicateKey(f"{name}: key {report.key} repeats {dupes[0][0]!r}")
-    table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
-    version = table.write(df)
-    return name, table.read(version).count()
+    rows = stored.count()
+    table.commit(version)
+    return name, rows
 
 
 def publish_reports(
@@ -72,10 +76,11 @@ def publish_reports(
     if not names:
         return spark.createDataFrame([], "report string, rows bigint")
     shared = Inputs(
-        logs=share_unique_log(inputs.logs),
+        logs=inputs.logs,
         tasks=inputs.tasks,
         buckets=inputs.buckets,
-        logs_unique=True,
+        logs_unique=inputs.logs_unique,
+        cube=shared_cube(inputs),
     )
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda n: publish_one(spark, shared, n, root), names))

@@ -57,8 +57,8 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._dir(version))
 
-    def write(self, df: DataFrame, metadata: dict | None = None) -> int:
-        """Write ``df`` as a new version and make it current; returns its number.
+    def stage(self, df: DataFrame) -> int:
+        """Write ``df`` as a new, not yet current version; returns its number.
 
         The new folder number is above every folder present, committed or
         not, so a retry never writes into the leftovers of a failed attempt.
@@ -69,7 +69,18 @@ class VersionedTable:
             if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()
         ]
         version = (max(taken) + 1) if taken else 1
-        target = self._dir(version)
-        df.write.mode("errorifexists").parquet(target)
-        fs.write_text(self.spark, f"{target}/{_COMMITTED}", json.dumps(metadata or {}))
+        df.write.mode("errorifexists").parquet(self._dir(version))
+        return version
+
+    def read_staged(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._dir(version))
+
+    def commit(self, version: int, metadata: dict | None = None) -> None:
+        """Make a staged version current."""
+        fs.write_text(self.spark, f"{self._dir(version)}/{_COMMITTED}", json.dumps(metadata or {}))
+
+    def write(self, df: DataFrame, metadata: dict | None = None) -> int:
+        """Write ``df`` as a new version and make it current; returns its number."""
+        version = self.stage(df)
+        self.commit(version, metadata)
         return version
