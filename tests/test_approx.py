@@ -5,7 +5,7 @@ import pytest
 from apilens.operators import approx, traffic
 from apilens.sources.schemas import REQUEST_LOGS
 from apilens.sources.tables import Tables
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _close(est, exact, small_slack=0):

@@ -4,7 +4,7 @@ import pytest
 
 from apilens.operators import geo_sql
 from apilens.plans import geo_jobs
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from helpers import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 CASES = {
     "site_sessions": geo_sql.SITE_SESSIONS,

@@ -11,7 +11,7 @@ from apilens.plans import geo_jobs
 from apilens.sinks.dimension import GeoDimension
 from apilens.sources.schemas import GEO_DATA, GEOCODE_REPLIES, SESSIONS, WEBSITES
 from apilens.sources.tables import Tables
-from conftest import data_dir, rows_of
+from helpers import data_dir, rows_of
 
 D = dt.datetime
 

@@ -5,12 +5,11 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from apilens.operators import jobs_sql, traffic_sql
 from apilens.plans import incremental as inc
 from apilens.sources.tables import Tables
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from helpers import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 CUTOFF = dt.datetime(2025, 11, 15)
 CASES = {

@@ -13,7 +13,7 @@ from apilens.plans.schedule import StampStore, due_reports, parse_stamp
 from apilens.plans.schedule_sql import due_reports_sql
 from apilens.sinks.versioned import VersionedTable
 from apilens.sources.tables import Tables
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from helpers import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 NOW = dt.datetime(2025, 12, 31, 22, 30)
 

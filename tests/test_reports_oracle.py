@@ -5,7 +5,7 @@ import pytest
 
 from apilens.operators import jobs_sql, traffic_sql
 from apilens.plans import reports
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from helpers import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 CASES = {
     "total_requests": traffic_sql.TOTAL_REQUESTS,

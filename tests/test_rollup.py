@@ -5,7 +5,7 @@ import pytest
 
 from apilens.operators import rollup, traffic_sql
 from apilens.sources.tables import Tables
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from helpers import assert_same_rows, data_dir, duck, rows_of, sql_rows
 
 CASES = {
     "total_requests": (rollup.total_requests, (), traffic_sql.TOTAL_REQUESTS),

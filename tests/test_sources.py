@@ -7,7 +7,7 @@ import pytest
 
 from apilens.sources import tables
 from apilens.sources.schemas import REQUEST_LOGS, TASKS
-from conftest import data_dir, duck
+from helpers import data_dir, duck
 
 
 def test_scans_keep_every_row_and_declared_columns(spark):

@@ -8,7 +8,7 @@ import os
 from apilens.operators import traffic
 from apilens.sources.schemas import REQUEST_LOGS
 from apilens.streaming import reports as sr
-from conftest import rows_of
+from helpers import rows_of
 
 T = dt.datetime
 
