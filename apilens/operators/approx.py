@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apilens.functions.columns import count_rows, hour_bucket, param_names
-from apilens.operators.traffic import _one, metered, unique_requests
+from apilens.operators.traffic import _one, metered
 
 # Target relative standard deviation of the distinct-count sketches.
 RSD = 0.01
@@ -63,8 +63,8 @@ def approx_top_params(logs: DataFrame, k: int = 10, support: float = 0.001) -> D
     (a flat distribution) the exact aggregate over all names is used, so the
     answer is never wrong.
     """
-    names = unique_requests(logs, "params").select(F.explode(param_names("params")).alias("param"))
-    names = names.persist()
+    pairs = logs.select("log_id", F.explode(param_names("params")).alias("param")).distinct()
+    names = pairs.select("param").persist()
     try:
         pairs = names.count()
         candidates = names.stat.freqItems(["param"], support).first()[0] if pairs else []

@@ -30,21 +30,28 @@ from apilens.operators.traffic import STATUS_COLUMNS, _one, unique_requests
 def traffic_cube(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests grouped by (hour, status, method, api_version, metered,
     status_path) with additive measures."""
+    # Keys and flags are derived before removing copies, so the shuffle
+    # carries short values instead of paths and keys.
     req = unique_requests(
-        logs, "created_at", "status", "method", "api_version", "path", "api_key",
-        "ratelimit_limit", "ratelimit_used", "process_time", deduplicated=deduplicated,
-    )
-    used, pt = F.col("ratelimit_used"), F.col("process_time")
-    return req.groupBy(
+        logs,
         hour_bucket("created_at").alias("hour"),
         "status",
         "method",
         "api_version",
         F.coalesce(F.col("ratelimit_limit") >= 0, F.lit(False)).alias("metered"),
         F.coalesce(F.col("path") == F.lit(STATUS_PATH), F.lit(False)).alias("status_path"),
+        F.col("api_key").isNotNull().alias("has_key"),
+        "ratelimit_limit",
+        "ratelimit_used",
+        "process_time",
+        deduplicated=deduplicated,
+    )
+    used, pt = F.col("ratelimit_used"), F.col("process_time")
+    return req.groupBy(
+        "hour", "status", "method", "api_version", "metered", "status_path"
     ).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count("api_key").alias("with_key"),
+        F.count_if(F.col("has_key")).alias("with_key"),
         F.sum(used.cast("long")).alias("used_sum"),
         F.count(used).alias("used_n"),
         F.sum(F.when(used >= 0, used.cast("long"))).alias("used_nonneg_sum"),

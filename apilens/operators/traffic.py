@@ -25,7 +25,7 @@ most, so their final stages are tiny. Exact distinct counts aggregate on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apilens.functions.columns import (
@@ -45,16 +45,24 @@ def _one():
     return F.lit(1).cast("int").alias("id")
 
 
-def unique_requests(logs: DataFrame, *columns: str, deduplicated: bool = False) -> DataFrame:
+def unique_requests(
+    logs: DataFrame, *columns: str | Column, deduplicated: bool = False
+) -> DataFrame:
     """One row per ``log_id``, keeping only ``columns`` (all when none given).
 
     Redelivered rows are exact copies, so removing copies is a ``distinct``
     over the kept columns: a hash aggregate keyed by the whole projected row
     (no sort, and partial aggregation is skipped on its own when rows are
-    mostly unique). Pass ``deduplicated=True`` when ``logs`` already holds
-    one row per ``log_id``; the frame is then only projected.
+    mostly unique). Columns may be expressions (aliased): deriving a short
+    value, such as a flag, before the shuffle keeps long strings out of it.
+    Pass ``deduplicated=True`` when ``logs`` already holds one row per
+    ``log_id``; the frame is then only projected.
     """
-    cols = list(dict.fromkeys(["log_id", *columns])) if columns else logs.columns
+    if not columns:
+        columns = tuple(logs.columns)
+    cols = [F.col("log_id")] + [
+        F.col(c) if isinstance(c, str) else c for c in columns if not (isinstance(c, str) and c == "log_id")
+    ]
     projected = logs.select(*cols)
     return projected if deduplicated else projected.distinct()
 
@@ -79,8 +87,9 @@ def status_path_requests(
     logs: DataFrame, path: str = STATUS_PATH, deduplicated: bool = False
 ) -> DataFrame:
     """Metered requests whose path equals ``path`` exactly (case-sensitive)."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "path", deduplicated=deduplicated))
-    return _single(req, F.count_if(F.col("path") == F.lit(path)), "total")
+    flag = (F.col("path") == F.lit(path)).alias("on_path")
+    req = metered(unique_requests(logs, "ratelimit_limit", flag, deduplicated=deduplicated))
+    return _single(req, F.count_if(F.col("on_path")), "total")
 
 
 def unique_ips(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -112,8 +121,9 @@ def status_503(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 def requests_with_key(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Metered requests that carried an API key; ``''`` counts as a key."""
-    req = metered(unique_requests(logs, "ratelimit_limit", "api_key", deduplicated=deduplicated))
-    return _single(req, F.count("api_key"), "total")
+    has_key = F.col("api_key").isNotNull().alias("has_key")
+    req = metered(unique_requests(logs, "ratelimit_limit", has_key, deduplicated=deduplicated))
+    return _single(req, F.count_if(F.col("has_key")), "total")
 
 
 def max_ratelimit_used(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -171,14 +181,16 @@ def traffic_overview(
     expand every row.
     """
     req = unique_requests(
-        logs, "ratelimit_limit", "ratelimit_used", "path", "status", "api_key",
+        logs, "ratelimit_limit", "ratelimit_used", "status",
+        (F.col("path") == F.lit(STATUS_PATH)).alias("on_path"),
+        F.col("api_key").isNotNull().alias("has_key"),
         deduplicated=deduplicated,
     )
     m = is_metered()
     counts = req.agg(
         count_rows().alias("total_requests"),
-        F.count_if(m & (F.col("path") == F.lit(STATUS_PATH))).alias("status_path_requests"),
-        F.count(F.when(m, F.col("api_key"))).alias("requests_with_key"),
+        F.count_if(m & F.col("on_path")).alias("status_path_requests"),
+        F.count_if(m & F.col("has_key")).alias("requests_with_key"),
         F.max("ratelimit_used").alias("max_ratelimit_used"),
         F.avg(F.when(F.col("ratelimit_used") >= 0, F.col("ratelimit_used"))).alias(
             "avg_ratelimit_used"
@@ -230,9 +242,13 @@ def param_usage(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     A request contributes each distinct top-level name of its JSON-object
     ``params`` once; other values contribute nothing.
     """
-    req = unique_requests(logs, "params", deduplicated=deduplicated)
-    names = req.select(F.explode(param_names("params")).alias("param"))
-    return names.groupBy("param").agg(count_rows().alias("total"))
+    # Names are short; exploding them before removing copies keeps the
+    # (possibly several kB) params text out of the shuffle. Names within one
+    # request are already distinct, so (log_id, name) pairs identify them.
+    pairs = logs.select("log_id", F.explode(param_names("params")).alias("param"))
+    if not deduplicated:
+        pairs = pairs.distinct()
+    return pairs.groupBy("param").agg(count_rows().alias("total"))
 
 
 def top_params(logs: DataFrame, k: int = 10, deduplicated: bool = False) -> DataFrame:
@@ -302,24 +318,30 @@ def hourly_traffic_summary(logs: DataFrame, deduplicated: bool = False) -> DataF
     """One row per hour with requests, error rate, visitors, fast share, mean
     quota use and mean latency, each under its own report's filter.
 
-    One pass over the unique requests: the single exact distinct count rides
-    along with the other aggregates without expanding rows, since removing
-    redeliveries cannot change a distinct count.
+    The counts come from one pass over the unique requests, projected to
+    short columns. Visitors come from (hour, client) pairs of the raw log,
+    which partial aggregation shrinks before the shuffle and which need no
+    de-duplication. Both sides have one row per hour and are joined on it.
     """
     req = unique_requests(
-        logs, "created_at", "status", "hashed_ip", "process_time",
+        logs, hour_bucket("created_at").alias("hour"), "status", "process_time",
         "ratelimit_limit", "ratelimit_used", deduplicated=deduplicated,
     )
     m = is_metered()
-    return _hourly(
-        req,
+    counts = req.groupBy("hour").agg(
         count_rows().alias("requests"),
         percent_of_rows(F.col("status") >= ERROR_STATUS).alias("error_pct"),
-        F.count_distinct("hashed_ip").alias("visitors"),
         percent_of_rows(F.col("process_time") < FAST_MS).alias("fast_pct"),
         F.avg(F.when(m, F.col("ratelimit_used"))).alias("avg_used"),
         F.avg(F.when(m, F.col("process_time"))).alias("avg_ms"),
     )
+    visitors = hourly_unique_visitors(logs).withColumnRenamed("hour", "v_hour")
+    joined = counts.join(visitors, counts["hour"].eqNullSafe(visitors["v_hour"]), "left")
+    return joined.select(
+        "hour", "requests", "error_pct",
+        F.coalesce(F.col("visitors"), F.lit(0)).alias("visitors"),
+        "fast_pct", "avg_used", "avg_ms",
+    )
 
 
 def _hour_of_day(df: DataFrame, agg) -> DataFrame:
