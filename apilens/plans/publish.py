@@ -20,6 +20,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from apilens.operators.checks import duplicate_keys
 from apilens.plans.catalog import REPORTS, Inputs
@@ -51,12 +52,18 @@ def publish_one(spark: SparkSession, inputs: Inputs, name: str, root: str) -> tu
     table = VersionedTable(spark, f"{root.rstrip('/')}/{name}")
     version = table.stage(report.build(inputs))
     stored = table.read_staged(version)
-    dupes = duplicate_keys(stored, report.key).limit(1).collect()
-    if dupes:
+    # One pass over the stored rows gives both the row count and the largest
+    # number of rows sharing a non-NULL key.
+    per_key = stored.groupBy(F.col(report.key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    stats = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.max(F.when(F.col("k").isNotNull(), F.col("n"))).alias("copies"),
+    ).first()
+    if stats.copies is not None and stats.copies > 1:
+        dupes = duplicate_keys(stored, report.key).limit(1).collect()
         raise DuplicateKey(f"{name}: key {report.key} repeats {dupes[0][0]!r}")
-    rows = stored.count()
     table.commit(version)
-    return name, rows
+    return name, int(stats.rows)
 
 
 def publish_reports(
@@ -64,7 +71,7 @@ def publish_reports(
     inputs: Inputs,
     names: list[str],
     root: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Publish ``names`` under ``root``; returns (report, rows) for each.
 
