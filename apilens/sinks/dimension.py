@@ -19,6 +19,10 @@ from apilens.sinks import fs
 from apilens.sources.schemas import GEO_DATA
 
 
+# Rows per file written by one append.
+ROWS_PER_FILE = 1_000_000
+
+
 class GeoDimension:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,7 +51,9 @@ class GeoDimension:
         fresh = fresh.checkpoint(eager=True)
         n = fresh.count()
         if n:
-            fresh.write.mode("append").parquet(self.root)
+            # One file per million new rows keeps a run of small appends from
+            # leaving many near-empty files behind.
+            fresh.coalesce(max(1, n // ROWS_PER_FILE + 1)).write.mode("append").parquet(self.root)
         return n
 
     # Progress markers let a job that processes several slices resume after a
