@@ -89,7 +89,7 @@ def status_path_requests(
     """Metered requests whose path equals ``path`` exactly (case-sensitive)."""
     flag = (F.col("path") == F.lit(path)).alias("on_path")
     req = metered(unique_requests(logs, "ratelimit_limit", flag, deduplicated=deduplicated))
-    return _single(req, F.count_if(F.col("on_path")), "total")
+    return _single(req.where(F.col("on_path")), count_rows(), "total")
 
 
 def unique_ips(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -98,9 +98,12 @@ def unique_ips(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 
 def status_total(logs: DataFrame, status: int, deduplicated: bool = False) -> DataFrame:
-    """Metered requests answered with ``status``, one row: (id = 1, total)."""
+    """Metered requests answered with ``status``, one row: (id = 1, total).
+
+    Filtering before counting lets both predicates reach the Parquet scan.
+    """
     req = metered(unique_requests(logs, "ratelimit_limit", "status", deduplicated=deduplicated))
-    return _single(req, F.count_if(F.col("status") == F.lit(status)), "total")
+    return _single(req.where(F.col("status") == F.lit(status)), count_rows(), "total")
 
 
 def status_200(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
