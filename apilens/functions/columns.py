@@ -7,6 +7,8 @@ code generation. Time buckets are computed from the fields of a naive
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ FAST_MS = 200
 ERROR_STATUS = 400
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A naive timestamp literal. Built from ISO text, so neither the Python
+    process's zone nor the session zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apilens.functions.columns import ntz_literal
 from apilens.operators import jobs, traffic
 from apilens.sinks.versioned import VersionedTable
 
@@ -84,7 +85,7 @@ class IncrementalReport:
 
     def initialize(self, rows: DataFrame, cutoff: dt.datetime) -> None:
         """Store the report over the rows that arrived before ``cutoff``."""
-        earlier = self.spec.slice_rows(rows).where(F.col(self.spec.arrival) < F.lit(cutoff))
+        earlier = self.spec.slice_rows(rows).where(F.col(self.spec.arrival) < ntz_literal(cutoff))
         self.table.write(self.spec.build(earlier), {"through": cutoff.isoformat()})
 
     def read(self) -> DataFrame | None:
@@ -96,7 +97,7 @@ class IncrementalReport:
         through = self._through()
         lower = max(cutoff, through) if through else cutoff
         arrival = F.col(self.spec.arrival)
-        new = self.spec.slice_rows(rows).where(arrival >= F.lit(lower))
+        new = self.spec.slice_rows(rows).where(arrival >= ntz_literal(lower))
         last = new.agg(F.max(arrival)).first()[0]
         if last is None:
             return self.table.read()

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apilens.functions.columns import ntz_literal
 from apilens.sinks.versioned import VersionedTable
 
 # A report name the schedule accepts: a plain identifier.
@@ -36,7 +37,7 @@ def due_reports(intervals: DataFrame, stamps: DataFrame, now: dt.datetime) -> Da
     valid = intervals.where(F.col("report").rlike(NAME_PATTERN))
     last = stamps.select("report", parse_stamp("refreshed_at").alias("refreshed_at"))
     joined = valid.join(last, "report", "left")
-    at = F.lit(now).cast("timestamp_ntz")
+    at = ntz_literal(now)
     due = F.col("refreshed_at").isNull() | (
         F.timestamp_add("MINUTE", F.col("interval_minutes"), F.col("refreshed_at")) <= at
     )

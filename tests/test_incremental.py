@@ -41,3 +41,22 @@ def test_null_sums_add_as_missing(spark):
     b = spark.createDataFrame([(1, 3), (2, None), (3, None), (None, 2)], "k int, v bigint")
     got = sorted(inc.merge_additive(a, b, "k", ["v"]).collect(), key=lambda r: (r.k is None, r.k or 0))
     assert [tuple(r) for r in got] == [(1, 3), (2, 5), (3, None), (None, 3)]
+
+
+def test_session_zone_does_not_shift_the_cutoff(spark, scratch):
+    folder = data_dir("sf0.01")
+    rows = Tables(spark, folder).request_logs()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        report = inc.IncrementalReport(spark, os.path.join(scratch, "z"), inc.HOURLY_REQUESTS)
+        report.initialize(rows, CUTOFF)
+        early = rows.where(rows.received_at < dt.datetime(2025, 11, 15).isoformat(sep=" "))
+        stored = rows_of(report.read())
+        merged = rows_of(report.merge(rows, CUTOFF))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    from apilens.operators import traffic
+
+    assert stored == rows_of(traffic.hourly_requests(early))
+    assert_same_rows(merged, sql_rows(duck(folder), traffic_sql.HOURLY_REQUESTS))

@@ -94,3 +94,15 @@ def test_refresh_saves_stamps_and_repeats_nothing(spark, tables, scratch):
     for name, text in before.items():
         if name not in {r.report for r in first}:
             assert after[name] == text
+
+
+def test_due_reports_ignore_session_zone(spark):
+    folder = data_dir("sf0.01")
+    t = Tables(spark, folder)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        actual = rows_of(due_reports(t.report_intervals(), t.last_refresh(), NOW))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(actual, sql_rows(duck(folder), due_reports_sql("2025-12-31 22:30:00")))
