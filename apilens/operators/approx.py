@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apilens.functions.columns import count_rows, hour_bucket, param_names
-from apilens.operators.traffic import _one, metered
+from apilens.operators.traffic import metered, single_row_id
 
 # Target relative standard deviation of the distinct-count sketches.
 RSD = 0.01
@@ -22,13 +22,13 @@ RSD = 0.01
 
 def approx_unique_ips(logs: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct non-NULL clients over every row."""
-    return logs.agg(F.approx_count_distinct("hashed_ip", rsd).alias("total")).select(_one(), "total")
+    return logs.agg(F.approx_count_distinct("hashed_ip", rsd).alias("total")).select(single_row_id(), "total")
 
 
 def approx_distinct_keys(logs: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct non-NULL API keys among metered rows."""
     return metered(logs).agg(F.approx_count_distinct("api_key", rsd).alias("total")).select(
-        _one(), "total"
+        single_row_id(), "total"
     )
 
 

@@ -25,7 +25,7 @@ from apilens.functions.columns import (
     TRACKED_STATUSES,
     hour_bucket,
 )
-from apilens.operators.traffic import STATUS_COLUMNS, _one, unique_requests
+from apilens.operators.traffic import STATUS_COLUMNS, single_row_id, unique_requests
 
 def traffic_cube(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Requests grouped by (hour, status, method, api_version, metered,
@@ -70,7 +70,7 @@ def _metered(cube: DataFrame) -> DataFrame:
 
 def _total(df: DataFrame, cond=None) -> DataFrame:
     n = F.col("n") if cond is None else F.when(cond, F.col("n"))
-    return df.agg(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("total")).select(_one(), "total")
+    return df.agg(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("total")).select(single_row_id(), "total")
 
 
 def _mean(s: str, n: str):
@@ -92,22 +92,22 @@ def status_total(cube, status: int):
 def requests_with_key(cube):
     m = _metered(cube)
     return m.agg(F.coalesce(F.sum("with_key"), F.lit(0)).cast("long").alias("total")).select(
-        _one(), "total"
+        single_row_id(), "total"
     )
 
 
 def max_ratelimit_used(cube):
-    return cube.agg(F.max("max_used").alias("max_used")).select(_one(), "max_used")
+    return cube.agg(F.max("max_used").alias("max_used")).select(single_row_id(), "max_used")
 
 
 def avg_ratelimit_used(cube):
     return cube.agg(_mean("used_nonneg_sum", "used_nonneg_n").alias("avg_used")).select(
-        _one(), "avg_used"
+        single_row_id(), "avg_used"
     )
 
 
 def max_ratelimit_limit(cube):
-    return _metered(cube).agg(F.max("max_limit").alias("max_limit")).select(_one(), "max_limit")
+    return _metered(cube).agg(F.max("max_limit").alias("max_limit")).select(single_row_id(), "max_limit")
 
 
 def status_breakdown(cube):
@@ -119,7 +119,7 @@ def status_breakdown(cube):
             )
             for c in TRACKED_STATUSES
         ]
-    ).select(_one(), *STATUS_COLUMNS)
+    ).select(single_row_id(), *STATUS_COLUMNS)
 
 
 def requests_by_api_version(cube):

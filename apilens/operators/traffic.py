@@ -11,9 +11,9 @@ NULL and negative limits are excluded and 0 is kept. Each report keeps its own
 filter, exactly as described in its docstring.
 
 Every report takes ``deduplicated=False``; pass True when the frame already
-holds one row per ``log_id`` (as ``apilens.plans.publish`` does after removing
-copies once for all reports). Reports that need no de-duplication accept the
-flag too, so every report has the same signature.
+holds one row per ``log_id`` (a log de-duplicated upstream, for example), and
+the report skips its de-duplication shuffle. Reports that need no
+de-duplication accept the flag too, so every report has the same signature.
 
 Scale notes: removing redeliveries is one hash aggregate (``distinct`` over
 the few projected columns) with one shuffle; rows are hash partitioned, so a
@@ -41,7 +41,9 @@ from apilens.functions.columns import (
     percent_of_rows,
 )
 
-def _one():
+
+def single_row_id():
+    """The ``id`` column (always 1) of a one-row report."""
     return F.lit(1).cast("int").alias("id")
 
 
@@ -61,7 +63,9 @@ def unique_requests(
     if not columns:
         columns = tuple(logs.columns)
     cols = [F.col("log_id")] + [
-        F.col(c) if isinstance(c, str) else c for c in columns if not (isinstance(c, str) and c == "log_id")
+        F.col(c) if isinstance(c, str) else c
+        for c in columns
+        if not (isinstance(c, str) and c == "log_id")
     ]
     projected = logs.select(*cols)
     return projected if deduplicated else projected.distinct()
@@ -72,7 +76,7 @@ def metered(df: DataFrame) -> DataFrame:
 
 
 def _single(df: DataFrame, value, name: str) -> DataFrame:
-    return df.agg(value.alias(name)).select(_one(), name)
+    return df.agg(value.alias(name)).select(single_row_id(), name)
 
 
 # ---------------------------------------------------------------- single-row metrics
@@ -169,7 +173,7 @@ STATUS_COLUMNS = [f"status_{code}" for code in TRACKED_STATUSES]
 def status_breakdown(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One row with a count per tracked status code; 0 for an unseen code."""
     req = metered(unique_requests(logs, "ratelimit_limit", "status", deduplicated=deduplicated))
-    return req.agg(*_status_counts()).select(_one(), *STATUS_COLUMNS)
+    return req.agg(*_status_counts()).select(single_row_id(), *STATUS_COLUMNS)
 
 
 def traffic_overview(
@@ -203,7 +207,7 @@ def traffic_overview(
             F.count_if(m & (F.col("status") == F.lit(code))).alias(f"status_{code}")
             for code in TRACKED_STATUSES
         ],
-    ).select(_one(), "*")
+    ).select(single_row_id(), "*")
     ips = unique_ips(logs).withColumnRenamed("total", "unique_ips")
     keys = distinct_keys(logs).withColumnRenamed("total", "distinct_keys")
     nb = bucket_count(buckets).withColumnRenamed("total", "bucket_count")
