@@ -104,7 +104,7 @@ class IncrementalReport:
         partial = self.spec.build(new)
         stored = self.table.read()
         merged = merge_additive(stored, partial, self.spec.key, self.spec.columns)
-        # Cut the lineage from the version being read before writing the next.
-        merged = merged.checkpoint(eager=True)
+        # The new version goes to its own folder, so the current one can be
+        # read while it is written.
         self.table.write(merged, {"through": (last + _EPSILON).isoformat()})
         return self.table.read()

@@ -70,4 +70,4 @@ class StampStore:
             [(r, format_stamp(at)) for r in refreshed], "report string, refreshed_at string"
         )
         kept = self.read().join(new.select("report"), "report", "left_anti")
-        self.table.write(kept.unionByName(new).coalesce(1))
+        self.table.write(kept.unionByName(new))

@@ -43,7 +43,7 @@ class AdditiveTable:
         """Add one micro-batch's partial counts, once per batch id."""
         if batch_id <= self.last_batch():
             return
-        current = self.read()
-        merged = merge_additive(current, partial, self.key, self.columns)
-        merged = merged.checkpoint(eager=True)
-        self.table.write(merged.coalesce(1), {"batch": batch_id})
+        # The new version goes to its own folder, so reading the current one
+        # while writing needs no materialization in between.
+        merged = merge_additive(self.read(), partial, self.key, self.columns)
+        self.table.write(merged, {"batch": batch_id})
