@@ -427,3 +427,53 @@ def daily_status_breakdown(logs: DataFrame, deduplicated: bool = False) -> DataF
         .groupBy(day_bucket("created_at").alias("day"))
         .agg(*_status_counts())
     )
+
+
+# ---------------------------------------------------------------- health path and latency
+
+
+def status_path_variants(
+    logs: DataFrame, path: str = STATUS_PATH, deduplicated: bool = False
+) -> DataFrame:
+    """Metered requests per spelling of the health path: every path that is
+    ``path`` once trailing slashes are removed and case is folded, such as
+    '/v1/status/' or '/V1/status'. Shows how many health checks the exact-path
+    report leaves out; the exact spelling is one of the rows.
+    """
+    norm = F.lower(F.regexp_replace(F.col("path"), "/+$", ""))
+    req = metered(
+        unique_requests(logs, "ratelimit_limit", "path", deduplicated=deduplicated)
+    ).where(norm == F.lit(path.lower().rstrip("/")))
+    return req.groupBy("path").agg(count_rows().alias("total"))
+
+
+# Percentiles of the latency report and the accuracy of their sketch.
+LATENCY_PERCENTILES = (0.5, 0.95, 0.99)
+PERCENTILE_ACCURACY = 10000
+
+
+def hourly_latency_percentiles(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """p50, p95 and p99 latency (ms) of metered requests per clock hour.
+
+    Each is Spark's ``percentile_approx``: the smallest latency such that at
+    least that share of the hour's latencies are at or below it, within a
+    rank error of 1/10000 of the hour's requests, computed from a bounded
+    sketch per group. NULL latencies are ignored; an hour whose metered
+    requests all lack a latency has NULL percentiles.
+    """
+    req = metered(
+        unique_requests(
+            logs, "created_at", "ratelimit_limit", "process_time", deduplicated=deduplicated
+        )
+    )
+    q = F.percentile_approx("process_time", list(LATENCY_PERCENTILES), PERCENTILE_ACCURACY)
+    return (
+        req.groupBy(hour_bucket("created_at").alias("hour"))
+        .agg(q.alias("q"))
+        .select(
+            "hour",
+            F.col("q")[0].alias("p50_ms"),
+            F.col("q")[1].alias("p95_ms"),
+            F.col("q")[2].alias("p99_ms"),
+        )
+    )

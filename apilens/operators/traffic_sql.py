@@ -171,3 +171,9 @@ DUPLICATE_LOG_IDS = (
     "SELECT log_id, count(*)::BIGINT AS copies FROM request_logs WHERE log_id IS NOT NULL "
     "GROUP BY log_id HAVING count(*) > 1"
 )
+
+STATUS_PATH_VARIANTS = (
+    _METERED
+    + "SELECT path, count(*)::BIGINT AS total FROM metered "
+    "WHERE lower(regexp_replace(path, '/+$', '')) = '/v1/status' GROUP BY path"
+)

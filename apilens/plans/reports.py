@@ -247,3 +247,13 @@ def approx_hour_of_day_unique_ips(spark, root):
 
 def approx_top_params(spark, root):
     return approx.approx_top_params(_logs(spark, root))
+
+
+# ---- health path and latency
+
+def status_path_variants(spark, root):
+    return traffic.status_path_variants(_logs(spark, root))
+
+
+def hourly_latency_percentiles(spark, root):
+    return traffic.hourly_latency_percentiles(_logs(spark, root))
