@@ -52,7 +52,9 @@ def site_sessions(sessions: DataFrame, websites: DataFrame | Iterable[str]) -> D
     an explicit list of website ids.
     """
     chosen = _chosen(sessions, websites).where(F.col("city").isNotNull())
-    return chosen.dropDuplicates(["session_id"])
+    # Repeated deliveries are exact copies, so a hash distinct over the row
+    # removes them; copies collapse map-side before the shuffle.
+    return chosen.distinct()
 
 
 def _chosen(sessions: DataFrame, websites) -> DataFrame:

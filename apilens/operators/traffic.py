@@ -53,10 +53,12 @@ def unique_requests(
     """One row per ``log_id``, keeping only ``columns`` (all when none given).
 
     Redelivered rows are exact copies, so removing copies is a ``distinct``
-    over the kept columns: a hash aggregate keyed by the whole projected row
-    (no sort, and partial aggregation is skipped on its own when rows are
-    mostly unique). Columns may be expressions (aliased): deriving a short
-    value, such as a flag, before the shuffle keeps long strings out of it.
+    over the kept columns: a hash aggregate keyed by the whole projected row,
+    with no sort. Its map-side partial aggregate collapses copies within each
+    task before the shuffle, so even one delivery repeated across a third of
+    all rows sends at most one row per map task to its reducer. Columns may
+    be expressions (aliased): deriving a short value, such as a flag, before
+    the shuffle keeps long strings out of it.
     Pass ``deduplicated=True`` when ``logs`` already holds one row per
     ``log_id``; the frame is then only projected.
     """
