@@ -2,11 +2,13 @@
 
 The log is read as a stream of Parquet files in arrival order. A redelivered
 row carries the same ``log_id`` and ``received_at`` as its original, so a
-de-duplication that remembers ids for a short arrival-time window (a
+de-duplication that remembers rows for a short arrival-time window (a
 watermark on ``received_at``) removes copies with bounded state. Late rows,
 whose ``created_at`` is far behind, are never dropped: the watermark is on
 arrival time, and each row is counted in the bucket of its own
-``created_at``.
+``created_at``. De-duplication is a streaming aggregation in update mode, so
+hot keys are combined map-side; a batch counts the keys that first appeared
+in it.
 
 Each micro-batch is aggregated with the batch reports of
 ``apilens.operators`` and merged into an ``AdditiveTable``. Reports that are
@@ -49,16 +51,38 @@ def task_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
+def _stamp_batch(df: DataFrame) -> DataFrame:
+    """Add the micro-batch's time as a column. ``current_timestamp()`` is
+    fixed per micro-batch (and kept when a batch is replayed)."""
+    return df.withColumn("_batch_time", F.current_timestamp())
+
+
+def _first_and_last_seen():
+    """Within a streaming aggregation, the batch time a key was first and last
+    updated; a key is new in a batch exactly when the two are equal."""
+    return F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen")
+
+
+def first_seen_rows(batch: DataFrame) -> DataFrame:
+    """The rows of an update-mode batch whose key appeared in this batch."""
+    if "_first_seen" not in batch.columns:
+        return batch
+    fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.drop("_first_seen", "_last_seen", "_arrival")
+
+
 def unique_deliveries(stream: DataFrame, window: str = DEFAULT_COPY_WINDOW) -> DataFrame:
-    """Drop redelivered copies of a ``log_id`` that arrive within ``window``
-    of each other; state is kept only for that window."""
-    arrival = F.col("received_at").cast("timestamp")
-    return (
-        stream.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", window)
-        .dropDuplicatesWithinWatermark(["log_id"])
-        .drop("_arrival")
-    )
+    """Each delivery once: a streaming aggregation keyed by the whole row.
+
+    Copies share ``received_at``, which is part of the key, so the watermark
+    on it lets Spark drop a key's state ``window`` after its arrival. Unlike
+    a streaming ``dropDuplicates``, an aggregation combines rows map-side, so
+    a delivery repeated many times sends one row per task to its state
+    partition.
+    """
+    arrival = F.col("received_at").cast("timestamp").alias("_arrival")
+    keyed = _stamp_batch(stream.select("*", arrival)).withWatermark("_arrival", window)
+    return keyed.groupBy(*stream.columns, "_arrival").agg(*_first_and_last_seen())
 
 
 @dataclass(frozen=True)
@@ -90,8 +114,10 @@ def _error_counts(df: DataFrame) -> DataFrame:
 
 
 def _pairs(stream: DataFrame) -> DataFrame:
-    with_hour = stream.select(hour_bucket("created_at").alias("hour"), "hashed_ip")
-    return with_hour.dropDuplicates(["hour", "hashed_ip"])
+    """(hour, client) pairs kept in state; each is counted in the batch where
+    it first appears. The aggregation combines a hot client's rows map-side."""
+    with_hour = _stamp_batch(stream.select(hour_bucket("created_at").alias("hour"), "hashed_ip"))
+    return with_hour.groupBy("hour", "hashed_ip").agg(*_first_and_last_seen())
 
 
 _STATUS_SCHEMA = "id int, " + ", ".join(f"{c} bigint" for c in traffic.STATUS_COLUMNS)
@@ -153,12 +179,12 @@ def start_report(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(report.partial(batch), batch_id)
+        table.apply(report.partial(first_seen_rows(batch)), batch_id)
 
     writer = (
         report.prepare(stream).writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
