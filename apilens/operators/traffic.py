@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from apilens.functions.columns import (
     ERROR_STATUS,
@@ -479,3 +480,41 @@ def hourly_latency_percentiles(logs: DataFrame, deduplicated: bool = False) -> D
             F.col("q")[2].alias("p99_ms"),
         )
     )
+
+
+# ---------------------------------------------------------------- busiest clients
+
+# Sub-groups a day's clients are split into before ranking.
+RANK_BUCKETS = 64
+
+
+def daily_top_clients(
+    logs: DataFrame, k: int = 5, deduplicated: bool = False, buckets: int = RANK_BUCKETS
+) -> DataFrame:
+    """The ``k`` clients with the most requests per day (rank 1 = busiest;
+    ties by client in code-point order), over every request with a client.
+    Spots scrapers, proxies and monitors.
+
+    Ranking a whole day in one window would put all of the day's clients in
+    one task. Instead each (day, client) count is ranked within one of
+    ``buckets`` hash sub-groups of the day, only each sub-group's top ``k``
+    is kept, and the day's final ranking reads at most ``buckets x k`` rows.
+    The day's top ``k`` is always among the sub-groups' top ``k``, so the
+    answer is exact.
+    """
+    req = unique_requests(logs, "created_at", "hashed_ip", deduplicated=deduplicated)
+    counts = (
+        req.where(F.col("hashed_ip").isNotNull())
+        .groupBy(day_bucket("created_at").alias("day"), "hashed_ip")
+        .agg(count_rows().alias("requests"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("hashed_ip"), F.lit(buckets)))
+    )
+    order = [F.desc("requests"), F.asc("hashed_ip")]
+    local = Window.partitionBy("day", "_bucket").orderBy(*order)
+    kept = counts.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    final = Window.partitionBy("day").orderBy(*order)
+    return (
+        kept.withColumn("rank", F.row_number().over(final))
+        .where(F.col("rank") <= k)
+        .select("day", F.col("rank").cast("int").alias("rank"), "hashed_ip", "requests")
+    )

@@ -177,3 +177,16 @@ STATUS_PATH_VARIANTS = (
     + "SELECT path, count(*)::BIGINT AS total FROM metered "
     "WHERE lower(regexp_replace(path, '/+$', '')) = '/v1/status' GROUP BY path"
 )
+
+DAILY_TOP_CLIENTS = (
+    _REQUESTS
+    + """, counts AS (
+  SELECT date_trunc('day', created_at) AS day, hashed_ip, count(*)::BIGINT AS requests
+  FROM requests WHERE hashed_ip IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, hashed_ip ASC) AS INTEGER) AS rank,
+    hashed_ip, requests
+  FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 5"""
+)

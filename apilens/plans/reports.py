@@ -257,3 +257,7 @@ def status_path_variants(spark, root):
 
 def hourly_latency_percentiles(spark, root):
     return traffic.hourly_latency_percentiles(_logs(spark, root))
+
+
+def daily_top_clients(spark, root):
+    return traffic.daily_top_clients(_logs(spark, root))

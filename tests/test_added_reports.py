@@ -46,3 +46,17 @@ def test_percentiles_are_within_rank_bound(spark, scale):
             target = max(0, math.ceil(p * n) - 1)
             lo, hi = vals[max(0, target - slack)], vals[min(n - 1, target + slack)]
             assert lo <= v <= hi, (hour, p, v, lo, hi)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_top_clients_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    actual = rows_of(reports.daily_top_clients(spark, folder))
+    assert_same_rows(actual, sql_rows(duck(folder), traffic_sql.DAILY_TOP_CLIENTS))
+
+
+def test_top_clients_do_not_depend_on_buckets(spark):
+    logs = reports.scan_request_logs(spark, data_dir("sf0.01"))
+    one = rows_of(traffic.daily_top_clients(logs, buckets=1))
+    assert rows_of(traffic.daily_top_clients(logs, buckets=7)) == one
+    assert rows_of(traffic.daily_top_clients(logs, buckets=64)) == one
