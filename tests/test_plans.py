@@ -26,10 +26,12 @@ def plan_of(df):
     [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
      and n not in ("Tables", "approx_top_params") and not n[0].isupper()],
 )
-def test_reports_run_no_python(spark, name):
+def test_reports_run_no_python_and_expand_no_rows(spark, name):
     df = getattr(reports, name)(spark, data_dir("sf0.001"))
     plan = plan_of(df)
     assert not any(node in plan for node in PYTHON_NODES), name
+    # Two distinct aggregates in one pass would make Spark copy every row.
+    assert "Expand" not in plan, name
 
 
 def test_metered_filter_is_pushed_to_the_scan(spark):
