@@ -41,6 +41,8 @@ class Report:
     name: str
     build: Callable[[Inputs], DataFrame]
     key: str
+    # True when the report rolls up from the hourly traffic cube.
+    from_cube: bool = False
 
 
 def _logs(fn):
@@ -60,39 +62,39 @@ _ENTRIES = [
     Report("daily_task_requests", _tasks(jobs.daily_task_requests), "date"),
     Report("daily_task_count", _tasks(jobs.daily_task_count), "date"),
     Report("daily_task_deltas", _tasks(jobs.daily_task_deltas), "date"),
-    Report("total_requests", _cube(rollup.total_requests), "id"),
-    Report("status_path_requests", _cube(rollup.status_path_requests), "id"),
+    Report("total_requests", _cube(rollup.total_requests), "id", from_cube=True),
+    Report("status_path_requests", _cube(rollup.status_path_requests), "id", from_cube=True),
     Report("unique_ips", _logs(traffic.unique_ips), "id"),
-    Report("status_200", _cube(rollup.status_total, 200), "id"),
-    Report("status_404", _cube(rollup.status_total, 404), "id"),
-    Report("status_500", _cube(rollup.status_total, 500), "id"),
-    Report("status_503", _cube(rollup.status_total, 503), "id"),
-    Report("requests_with_key", _cube(rollup.requests_with_key), "id"),
-    Report("max_ratelimit_used", _cube(rollup.max_ratelimit_used), "id"),
-    Report("avg_ratelimit_used", _cube(rollup.avg_ratelimit_used), "id"),
-    Report("max_ratelimit_limit", _cube(rollup.max_ratelimit_limit), "id"),
+    Report("status_200", _cube(rollup.status_total, 200), "id", from_cube=True),
+    Report("status_404", _cube(rollup.status_total, 404), "id", from_cube=True),
+    Report("status_500", _cube(rollup.status_total, 500), "id", from_cube=True),
+    Report("status_503", _cube(rollup.status_total, 503), "id", from_cube=True),
+    Report("requests_with_key", _cube(rollup.requests_with_key), "id", from_cube=True),
+    Report("max_ratelimit_used", _cube(rollup.max_ratelimit_used), "id", from_cube=True),
+    Report("avg_ratelimit_used", _cube(rollup.avg_ratelimit_used), "id", from_cube=True),
+    Report("max_ratelimit_limit", _cube(rollup.max_ratelimit_limit), "id", from_cube=True),
     Report("bucket_count", lambda i: traffic.bucket_count(i.buckets), "id"),
     Report("distinct_keys", _logs(traffic.distinct_keys), "id"),
-    Report("status_breakdown", _cube(rollup.status_breakdown), "id"),
-    Report("requests_by_api_version", _cube(rollup.requests_by_api_version), "version"),
-    Report("requests_by_method", _cube(rollup.requests_by_method), "method"),
+    Report("status_breakdown", _cube(rollup.status_breakdown), "id", from_cube=True),
+    Report("requests_by_api_version", _cube(rollup.requests_by_api_version), "version", from_cube=True),
+    Report("requests_by_method", _cube(rollup.requests_by_method), "method", from_cube=True),
     Report("top_params", _logs(traffic.top_params), "param"),
-    Report("hourly_error_rate", _cube(rollup.hourly_error_rate), "hour"),
-    Report("hourly_requests", _cube(rollup.hourly_requests), "hour"),
-    Report("hour_of_day_requests", _cube(rollup.hour_of_day_requests), "hour_of_day"),
+    Report("hourly_error_rate", _cube(rollup.hourly_error_rate), "hour", from_cube=True),
+    Report("hourly_requests", _cube(rollup.hourly_requests), "hour", from_cube=True),
+    Report("hour_of_day_requests", _cube(rollup.hour_of_day_requests), "hour_of_day", from_cube=True),
     Report("hourly_unique_visitors", _logs(traffic.hourly_unique_visitors), "hour"),
     Report("hour_of_day_unique_ips", _logs(traffic.hour_of_day_unique_ips), "hour_of_day"),
-    Report("hourly_ratelimit_used", _cube(rollup.hourly_ratelimit_used), "hour"),
-    Report("hourly_process_time", _cube(rollup.hourly_process_time), "hour"),
-    Report("hourly_under_200ms", _cube(rollup.hourly_under_200ms), "hour"),
-    Report("daily_status_200", _cube(rollup.daily_status, 200), "day"),
-    Report("daily_status_302", _cube(rollup.daily_status, 302), "day"),
-    Report("daily_status_400", _cube(rollup.daily_status, 400), "day"),
-    Report("daily_status_404", _cube(rollup.daily_status, 404), "day"),
-    Report("daily_status_405", _cube(rollup.daily_status, 405), "day"),
-    Report("daily_status_429", _cube(rollup.daily_status, 429), "day"),
-    Report("daily_status_500", _cube(rollup.daily_status, 500), "day"),
-    Report("daily_status_503", _cube(rollup.daily_status, 503), "day"),
+    Report("hourly_ratelimit_used", _cube(rollup.hourly_ratelimit_used), "hour", from_cube=True),
+    Report("hourly_process_time", _cube(rollup.hourly_process_time), "hour", from_cube=True),
+    Report("hourly_under_200ms", _cube(rollup.hourly_under_200ms), "hour", from_cube=True),
+    Report("daily_status_200", _cube(rollup.daily_status, 200), "day", from_cube=True),
+    Report("daily_status_302", _cube(rollup.daily_status, 302), "day", from_cube=True),
+    Report("daily_status_400", _cube(rollup.daily_status, 400), "day", from_cube=True),
+    Report("daily_status_404", _cube(rollup.daily_status, 404), "day", from_cube=True),
+    Report("daily_status_405", _cube(rollup.daily_status, 405), "day", from_cube=True),
+    Report("daily_status_429", _cube(rollup.daily_status, 429), "day", from_cube=True),
+    Report("daily_status_500", _cube(rollup.daily_status, 500), "day", from_cube=True),
+    Report("daily_status_503", _cube(rollup.daily_status, 503), "day", from_cube=True),
 ]
 
 REPORTS: dict[str, Report] = {r.name: r for r in _ENTRIES}

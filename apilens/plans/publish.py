@@ -82,12 +82,13 @@ def publish_reports(
         raise UnknownReport(f"unknown reports: {unknown}")
     if not names:
         return spark.createDataFrame([], "report string, rows bigint")
+    needs_cube = any(REPORTS[n].from_cube for n in names)
     shared = Inputs(
         logs=inputs.logs,
         tasks=inputs.tasks,
         buckets=inputs.buckets,
         logs_unique=inputs.logs_unique,
-        cube=shared_cube(inputs),
+        cube=shared_cube(inputs) if needs_cube else None,
     )
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(lambda n: publish_one(spark, shared, n, root), names))
