@@ -232,3 +232,41 @@ def enrich_geo(
     row per newly geocoded city."""
     new = new_geo_rows(sessions, websites, geo_data, replies, resolver, country)
     return geo_data.select(*GEO_COLUMNS).unionByName(new.select(*GEO_COLUMNS))
+
+
+# Collation under which two city names count as spellings of one city: ICU's
+# case-insensitive Unicode comparison (canonically equivalent forms such as
+# NFC and NFD compare equal), ignoring trailing spaces.
+SPELLING_COLLATION = "UNICODE_CI_RTRIM"
+
+
+def city_spelling_variants(
+    sessions: DataFrame,
+    websites: DataFrame | Iterable[str],
+    geo_data: DataFrame,
+    country: str = COUNTRY,
+) -> DataFrame:
+    """Cities that appear under more than one spelling among the candidate
+    cities and the dimension: case, leading or trailing spaces, or Unicode
+    form. The enrichment treats each spelling as its own city (and stores
+    each one it geocodes), so this shows where the dimension holds, or will
+    hold, several rows for one place.
+
+    One row per group of two or more spellings: ``city`` is the first
+    spelling in code-point order, ``spellings`` all of them in that order,
+    and ``stored`` how many the dimension holds. Names are reduced to
+    distinct spellings before grouping, so a popular city costs one row per
+    map task; a group holds only its few spellings.
+    """
+    names = candidate_cities(sessions, websites, country).select(
+        "city", F.lit(0).alias("stored")
+    ).unionByName(geo_data.select("city", F.lit(1).alias("stored")))
+    spellings = names.groupBy("city").agg(F.max("stored").alias("stored"))
+    key = F.collate(F.ltrim(F.col("city")), SPELLING_COLLATION)
+    groups = spellings.groupBy(key.alias("_key")).agg(
+        F.array_sort(F.collect_list("city")).alias("spellings"),
+        F.sum("stored").cast("int").alias("stored"),
+    )
+    return groups.where(F.size("spellings") > 1).select(
+        F.col("spellings")[0].alias("city"), "spellings", "stored"
+    )

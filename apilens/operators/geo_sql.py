@@ -80,3 +80,17 @@ SELECT city, country_code, region, latitude, longitude FROM geo_data
 UNION ALL
 {INSERT_MISSING_GEO}
 """
+
+# Spellings grouped by their trimmed, case-folded NFC form.
+CITY_SPELLING_VARIANTS = f"""
+WITH names AS (
+  SELECT city, 0 AS stored FROM ({CANDIDATE_CITIES})
+  UNION ALL SELECT city, 1 AS stored FROM geo_data
+), spellings AS (SELECT city, max(stored) AS stored FROM names GROUP BY city),
+grouped AS (
+  SELECT lower(trim(nfc_normalize(city), ' ')) AS k, list_sort(list(city)) AS spellings,
+    CAST(sum(stored) AS INTEGER) AS stored
+  FROM spellings GROUP BY 1
+)
+SELECT spellings[1] AS city, spellings, stored FROM grouped WHERE len(spellings) > 1
+"""

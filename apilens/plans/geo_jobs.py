@@ -141,3 +141,8 @@ def enrich_geo_by_day(
         store.mark_done(name)
         done.append((name, added))
     return done
+
+
+def city_spelling_variants(spark, root):
+    t = Tables(spark, root)
+    return geo.city_spelling_variants(t.sessions(), t.websites(), t.geo_data())

@@ -25,3 +25,11 @@ def test_geo_step_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     actual = rows_of(getattr(geo_jobs, name)(spark, folder))
     assert_same_rows(actual, sql_rows(duck(folder), CASES[name]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_spelling_variants_match_sql(spark, scale):
+    folder = data_dir(scale)
+    actual = rows_of(geo_jobs.city_spelling_variants(spark, folder))
+    assert actual, "the tables hold spelling variants"
+    assert_same_rows(actual, sql_rows(duck(folder), geo_sql.CITY_SPELLING_VARIANTS))

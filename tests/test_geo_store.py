@@ -121,3 +121,25 @@ def test_by_day_on_tables_equals_enrich(spark, scratch):
     geo_jobs.enrich_geo_by_day(store, t.sessions(), t.websites(), replies=t.geocode_replies())
     expected = rows_of(geo_jobs.enrich_geo(spark, data_dir("sf0.001")))
     assert rows_of(store.read()) == expected
+
+
+def test_spelling_variants(spark):
+    import unicodedata
+
+    # Made-up sessions for the test.
+    rows = [
+        ("a", "w1", D(2024, 1, 1), "FR", "Évry"),
+        ("b", "w1", D(2024, 1, 1), "FR", unicodedata.normalize("NFD", "Évry")),
+        ("c", "w1", D(2024, 1, 1), "FR", "évry "),
+        ("d", "w1", D(2024, 1, 1), "FR", "Lyon"),
+        ("e", "w1", D(2024, 1, 1), "FR", "Paris"),
+    ]
+    sessions = spark.createDataFrame(rows, SESSIONS)
+    websites = spark.createDataFrame(WEBSITES_ROWS, WEBSITES)
+    geo_data = spark.createDataFrame([("PARIS", "FR", "", 0.0, 0.0)], GEO_DATA)
+    got = {r.city: (r.spellings, r.stored) for r in geo.city_spelling_variants(sessions, websites, geo_data).collect()}
+    nfd = unicodedata.normalize("NFD", "Évry")
+    assert got == {
+        "PARIS": (["PARIS", "Paris"], 1),
+        sorted(["Évry", nfd, "évry "])[0]: (sorted(["Évry", nfd, "évry "]), 0),
+    }
