@@ -86,7 +86,6 @@ def main(argv=None):
         if fn is None:
             parser.error(f"unknown report {args.report}")
         fn(spark, args.tables).show(50, truncate=False)
-    spark.stop()
 
 
 if __name__ == "__main__":

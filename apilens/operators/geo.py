@@ -51,13 +51,14 @@ def site_sessions(sessions: DataFrame, websites: DataFrame | Iterable[str]) -> D
     ``websites`` is either the websites table (sites with ``geo_enabled``) or
     an explicit list of website ids.
     """
-    chosen = _chosen(sessions, websites).where(F.col("city").isNotNull())
+    chosen = chosen_sessions(sessions, websites).where(F.col("city").isNotNull())
     # Repeated deliveries are exact copies, so a hash distinct over the row
     # removes them; copies collapse map-side before the shuffle.
     return chosen.distinct()
 
 
-def _chosen(sessions: DataFrame, websites) -> DataFrame:
+def chosen_sessions(sessions: DataFrame, websites) -> DataFrame:
+    """Sessions of the chosen websites (a websites table or a list of ids)."""
     if isinstance(websites, DataFrame):
         chosen = sessions.join(enabled_websites(websites), "website_id", "left_semi")
         return chosen.select(*sessions.columns)
@@ -74,7 +75,7 @@ def candidate_cities(
     Distinct names do not depend on repeated deliveries, so this skips the
     per-session de-duplication and reduces straight to names.
     """
-    rows = _chosen(sessions, websites).where(
+    rows = chosen_sessions(sessions, websites).where(
         F.col("city").isNotNull() & (F.col("city") != "") & (F.col("country") == country)
     )
     return rows.select("city").distinct()

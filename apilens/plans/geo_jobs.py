@@ -101,7 +101,7 @@ def enrich_geo_by_day(
     calendar day) reach the driver.
     """
     day = F.to_date("created_at")
-    chosen = geo._chosen(sessions, websites).where(F.col("created_at").isNotNull())
+    chosen = geo.chosen_sessions(sessions, websites).where(F.col("created_at").isNotNull())
     days = [
         r.d for r in chosen.select(day.alias("d")).distinct().orderBy("d").collect()
     ]
