@@ -25,8 +25,3 @@ def duplicate_keys(df: DataFrame, key: str | Column, name: str | None = None) ->
 def duplicate_log_ids(logs: DataFrame) -> DataFrame:
     """Delivery ids of the access log that occur more than once."""
     return duplicate_keys(logs, "log_id")
-
-
-def has_duplicate_keys(df: DataFrame, key: str) -> bool:
-    """True when a non-NULL ``key`` value repeats; stops at the first one found."""
-    return not duplicate_keys(df, key).isEmpty()

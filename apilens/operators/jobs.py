@@ -26,11 +26,6 @@ def completed_tasks(tasks: DataFrame) -> DataFrame:
     return tasks.where(F.col("started_at").isNotNull() & F.col("finished_at").isNotNull())
 
 
-def duration_seconds(start: str = "started_at", end: str = "finished_at"):
-    """end - start in seconds, keeping microsecond fractions; may be negative."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(1e6)
-
-
 def daily_task_duration(tasks: DataFrame) -> DataFrame:
     """Mean run duration in seconds, per day on which the run started."""
     done = completed_tasks(tasks)

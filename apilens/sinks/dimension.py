@@ -12,7 +12,6 @@ Assumes one writer at a time, as a scheduled job gives.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apilens.operators.geo import GEO_COLUMNS
 from apilens.sinks import fs
@@ -67,8 +66,3 @@ class GeoDimension:
 
     def mark_done(self, name: str) -> None:
         fs.write_text(self.spark, self._marker(name), "")
-
-
-def city_count(dim: DataFrame) -> DataFrame:
-    """Cities of a dimension with the number of rows holding each (should be 1)."""
-    return dim.groupBy("city").agg(F.count(F.lit(1)).alias("rows"))
