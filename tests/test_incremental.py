@@ -60,3 +60,30 @@ def test_session_zone_does_not_shift_the_cutoff(spark, scratch):
 
     assert stored == rows_of(traffic.hourly_requests(early))
     assert_same_rows(merged, sql_rows(duck(folder), traffic_sql.HOURLY_REQUESTS))
+
+
+def _grouped(rows):
+    out = {}
+    for k, v in rows:
+        present = out.get(k, ("absent",))
+        if present == ("absent",):
+            out[k] = v
+        elif present is None:
+            out[k] = v
+        elif v is not None:
+            out[k] = present + v
+    return out
+
+
+def test_merge_equals_aggregating_the_union(spark):
+    import random
+
+    rng = random.Random(7)
+    keys = [None, 0, 1, 2, 3]
+    for _ in range(5):
+        a = [(rng.choice(keys), rng.choice([None, -3, 0, 4, 9])) for _ in range(rng.randint(0, 8))]
+        b = [(rng.choice(keys), rng.choice([None, -3, 0, 4, 9])) for _ in range(rng.randint(0, 8))]
+        stored = spark.createDataFrame(list(_grouped(a).items()), "k int, v bigint")
+        delta = spark.createDataFrame(list(_grouped(b).items()), "k int, v bigint")
+        got = {r.k: r.v for r in inc.merge_additive(stored, delta, "k", ["v"]).collect()}
+        assert got == _grouped(a + b), (a, b)
