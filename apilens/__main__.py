@@ -42,7 +42,9 @@ def _geo(spark, tables, root):
 
 
 def main(argv=None):
-    parser = argparse.ArgumentParser(prog="apilens")
+    parser = argparse.ArgumentParser(
+        prog="apilens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     parser.add_argument("command", choices=["publish", "refresh", "enrich", "run", "show"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--reports")
