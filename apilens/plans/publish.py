@@ -28,11 +28,11 @@ from apilens.sinks.versioned import VersionedTable
 
 
 class UnknownReport(KeyError):
-    pass
+    """A requested report is not in the catalog; nothing was published."""
 
 
 class DuplicateKey(ValueError):
-    pass
+    """A report's key repeats a non-NULL value; its new version stays unpublished."""
 
 
 def shared_cube(inputs: Inputs) -> DataFrame:
