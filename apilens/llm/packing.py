@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apilens.llm.scratch import Scratch
-from apilens.llm.tokens import WordTokens, tokenizer_file
+from apilens.llm.tokens import tokenizer_file, word_tokens
 
 END = (1).to_bytes(4, "little")
 
@@ -102,7 +102,7 @@ def pieces(docs: DataFrame, capacity: int, definition: str) -> DataFrame:
     """The token pieces of each row of ``docs`` (doc_id, text), and which of its task's pieces of that length each is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, task = WordTokens(definition), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        words, seen, task = word_tokens(definition), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), words.ids(t.as_py() for t in batch.column(1))):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ class WordTokens:
     together, and ids of up to ``limit`` pieces are remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -59,3 +60,9 @@ class WordTokens:
             yield b"".join(map(self.known.__getitem__, pieces))
         for long in (p for p in new if len(p) > 64):
             del self.known[long]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """The encoder of this process: the tasks that a worker runs in turn share what it remembers."""
+    return WordTokens(definition)
