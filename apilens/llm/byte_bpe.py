@@ -12,6 +12,7 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -48,6 +49,7 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.keys, n = keys, len(keys)
+        self.digest = hashlib.sha256(b"\0".join(keys)).digest()
         self.buckets = max(1, n // 4)
         hashes = np.array([xxhash.xxh64_intdigest(k) for k in keys], np.uint64)
         bucket = (hashes % np.uint64(self.buckets)).astype(np.int64)
@@ -75,6 +77,12 @@ class PerfectHash:
             slots[slot], self.moves[b] = order[cuts[b]], -1 - slot
         self.moves, self.slots = self.moves.tolist(), slots.tolist()
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, PerfectHash) and self.digest == other.digest
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
     @staticmethod
     def _slots(hashes: np.ndarray, move: np.ndarray, n: int) -> np.ndarray:
         mixed = (hashes ^ (move * np.uint64(STEP))) * np.uint64(STEP)
@@ -93,7 +101,7 @@ class PerfectHash:
 class Ranks(dict):
     """Ids of byte strings, -1 for those that are no token; answers of the perfect hash are kept, up to ``limit``."""
 
-    def __init__(self, tokens: PerfectHash, limit: int = 200_000):
+    def __init__(self, tokens: PerfectHash, limit: int = 500_000):
         self.tokens, self.limit = tokens, limit
 
     def __missing__(self, part: bytes) -> int:
@@ -106,7 +114,7 @@ class Ranks(dict):
 class ByteBPE(dict):
     """Encoder and decoder. As a dictionary it holds the ids (as bytes) of pre-tokens seen before, up to ``limit``."""
 
-    def __init__(self, tokens: PerfectHash, limit: int = 300_000):
+    def __init__(self, tokens: PerfectHash, limit: int = 800_000):
         self.tokens, self.limit = tokens, limit
         self.split = regex.compile(SPLIT).findall
         self.rank = Ranks(tokens).__getitem__
@@ -153,6 +161,12 @@ class ByteBPE(dict):
         return b"".join(map(self.tokens.keys.__getitem__, array("I", ids)))
 
 
+@lru_cache(maxsize=1)
+def encoder(tokens: PerfectHash) -> ByteBPE:
+    """The encoder of this process: the tasks that a worker runs in turn share what it remembers."""
+    return ByteBPE(tokens)
+
+
 def round_trips(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Encode every text of ``docs`` (doc_id, text) and decode the ids.
 
@@ -163,7 +177,7 @@ def round_trips(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     tokens = PerfectHash(read_ranks(ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE(tokens)
+        bpe = encoder(tokens)
         for batch in batches:
             rows = []
             for text in batch.column(1):
