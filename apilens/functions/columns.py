@@ -70,14 +70,24 @@ def count_rows() -> Column:
     return F.count(F.lit(1))
 
 
+def is_json(text: str | Column) -> Column:
+    """Whether a text is one JSON value by the strict rules, with nothing after it.
+
+    Spark's JSON reader takes the first value and single quotes too. As the only
+    element of an array, and as the only member of an object, the text must fill
+    its place entirely.
+    """
+    t = col_of(text)
+    alone = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.coalesce((F.size(alone) == 1) & (F.size(member) == 1), F.lit(False))
+
+
 def param_names(params: str | Column) -> Column:
     """Distinct top-level key names of a JSON object held as text.
 
     NULL when the text is NULL, not JSON, or a JSON value other than an object;
-    an empty array for ``{}``. Names come back decoded. The trailing-brace check
-    rejects text with content after the object, which the lenient JSON reader
-    would otherwise accept.
+    an empty array for ``{}``. Names come back decoded.
     """
     p = col_of(params)
-    keys = F.array_distinct(F.json_object_keys(p))
-    return F.when(F.rtrim(p, F.lit(" \t\r\n")).endswith(F.lit("}")), keys)
+    return F.when(is_json(p), F.array_distinct(F.json_object_keys(p)))

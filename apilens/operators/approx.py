@@ -51,38 +51,18 @@ def approx_hour_of_day_unique_ips(logs: DataFrame, rsd: float = RSD) -> DataFram
     )
 
 
-def approx_top_params(logs: DataFrame, k: int = 10, support: float = 0.001) -> DataFrame:
-    """The ``k`` most used parameter names, found with a bounded heavy-hitter
-    summary.
-
-    ``freqItems`` keeps at most ``1 / support`` counters per task and returns
-    a superset of the names used by more than ``support`` of all (request,
-    name) pairs. Those candidates, a list of proven bounded size, are then
-    counted exactly. When the k-th candidate's count exceeds the support
-    threshold, no other name can beat it and the answer is exact; otherwise
-    (a flat distribution) the exact aggregate over all names is used, so the
-    answer is never wrong.
+def approx_top_params(logs: DataFrame, k: int = 10, tracked: int = 50_000) -> DataFrame:
+    """The ``k`` most used parameter names, from a sketch that tracks up to
+    ``tracked`` names.
+
+    Counts are exact while there are fewer than three quarters as many names,
+    and off by a small share of all counts beyond that. Ties are broken by name.
     """
     pairs = logs.select("log_id", F.explode(param_names("params")).alias("param")).distinct()
-    names = pairs.select("param").persist()
-    try:
-        pairs = names.count()
-        candidates = names.stat.freqItems(["param"], support).first()[0] if pairs else []
-        counted = (
-            names.where(F.col("param").isin(list(candidates)))
-            .groupBy("param")
-            .agg(count_rows().alias("total"))
-            .orderBy(F.desc("total"), F.asc("param"))
-            .limit(k)
-        )
-        top = counted.collect()
-        proven = len(top) == k and top[-1].total > support * pairs
-        if not proven:
-            top = (
-                names.groupBy("param").agg(count_rows().alias("total"))
-                .orderBy(F.desc("total"), F.asc("param")).limit(k).collect()
-            )
-    finally:
-        names.unpersist()
-    spark = logs.sparkSession
-    return spark.createDataFrame(top, "param string, total bigint")
+    # More than k are taken from the sketch, so that ties at the end are settled by name.
+    top = pairs.agg(F.expr(f"approx_top_k(param, 1000, {tracked})").alias("top"))
+    return (
+        top.select(F.explode("top").alias("one")).select(F.col("one.item").alias("param"), F.col("one.count").alias("total"))
+        .orderBy(F.desc("total"), F.asc("param"))
+        .limit(k)
+    )

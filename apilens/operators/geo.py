@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from apilens.functions.columns import is_json
+
 # Session country that selects cities for the dimension.
 COUNTRY = "FR"
 
@@ -32,9 +34,9 @@ OK, NO_MATCH, ERROR = "ok", "no_match", "error"
 
 # The part of a geocoder reply that the parser reads. Properties stay raw JSON
 # text so that an absent key can be told apart from a key holding null.
-_REPLY_SCHEMA = (
-    "features array<struct<properties: string, geometry: struct<coordinates: array<double>>>>"
-)
+# Features stay text at first: only the first one is parsed further.
+_REPLY_SCHEMA = "features array<string>"
+_FEATURE_SCHEMA = "properties string, geometry struct<coordinates: array<double>>"
 
 GEO_COLUMNS = ["city", "country_code", "region", "latitude", "longitude"]
 
@@ -144,8 +146,8 @@ def parse_geocodes(looked_up: DataFrame) -> DataFrame:
     Coordinates come as [longitude, latitude]. On non-'ok' rows only city and
     outcome are set.
     """
-    features = F.from_json(F.col("body"), _REPLY_SCHEMA).getField("features")
-    first = F.get(features, 0)
+    features = F.when(is_json("body"), F.from_json(F.col("body"), _REPLY_SCHEMA).getField("features"))
+    first = F.from_json(F.get(features, 0), _FEATURE_SCHEMA)
     props = first.getField("properties")
     coords = F.coalesce(
         first.getField("geometry").getField("coordinates"),

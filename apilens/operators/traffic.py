@@ -51,7 +51,7 @@ def single_row_id():
 def unique_requests(
     logs: DataFrame, *columns: str | Column, deduplicated: bool = False
 ) -> DataFrame:
-    """One row per ``log_id``, keeping only ``columns`` (all when none given).
+    """One row per ``log_id``, keeping only it and ``columns``.
 
     Redelivered rows are exact copies, so removing copies is a ``distinct``
     over the kept columns: a hash aggregate keyed by the whole projected row,
@@ -63,8 +63,6 @@ def unique_requests(
     Pass ``deduplicated=True`` when ``logs`` already holds one row per
     ``log_id``; the frame is then only projected.
     """
-    if not columns:
-        columns = tuple(logs.columns)
     cols = [F.col("log_id")] + [
         F.col(c) if isinstance(c, str) else c
         for c in columns
@@ -268,7 +266,7 @@ def top_params(logs: DataFrame, k: int = 10, deduplicated: bool = False) -> Data
     deterministic. Spark plans this as a partial aggregate per name followed
     by a bounded top-k (``TakeOrderedAndProject``).
     """
-    return param_usage(logs).orderBy(F.desc("total"), F.asc("param")).limit(k)
+    return param_usage(logs, deduplicated).orderBy(F.desc("total"), F.asc("param")).limit(k)
 
 
 # ---------------------------------------------------------------- hourly reports

@@ -92,10 +92,10 @@ class IncrementalReport:
         return self.table.read()
 
     def merge(self, rows: DataFrame, cutoff: dt.datetime) -> DataFrame:
-        """Merge the rows that arrived at or after ``cutoff`` and after the
-        stored bound; returns the stored report after the merge."""
-        through = self._through()
-        lower = max(cutoff, through) if through else cutoff
+        """Merge the rows that arrived at or after the stored bound; returns the
+        stored report after the merge. ``cutoff`` is the bound of a table that
+        stores none: a later one never skips rows that no merge has seen."""
+        lower = self._through() or cutoff
         arrival = F.col(self.spec.arrival)
         new = self.spec.slice_rows(rows).where(arrival >= ntz_literal(lower))
         last = new.agg(F.max(arrival)).first()[0]

@@ -82,6 +82,7 @@ def publish_reports(
         raise UnknownReport(f"unknown reports: {unknown}")
     if not names:
         return spark.createDataFrame([], "report string, rows bigint")
+    names = list(dict.fromkeys(names))  # a report named twice is published once
     needs_cube = any(REPORTS[n].from_cube for n in names)
     shared = Inputs(
         logs=inputs.logs,

@@ -17,10 +17,10 @@ from apilens.functions.columns import ntz_literal
 from apilens.sinks.versioned import VersionedTable
 
 # A report name the schedule accepts: a plain identifier.
-NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*$"
+NAME_PATTERN = r"^[A-Za-z_][A-Za-z0-9_]*\z"
 
 # Refresh stamps are ISO-8601 local date-times with an optional fraction.
-STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_stamp(text) -> "F.Column":

@@ -31,6 +31,7 @@ def read_site_sessions(
     """Sessions of ``website_ids`` that have a city ('' kept, repeated rows
     kept), with the columns the geo enrichment needs."""
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    reader = reader.option("preferTimestampNTZ", "true")  # the tables hold naive times
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column:

@@ -31,8 +31,8 @@ from apilens.operators import jobs, traffic
 from apilens.sources.schemas import REQUEST_LOGS, TASKS
 from apilens.streaming.sink import AdditiveTable
 
-# How long, in arrival time, copies of one delivery may straddle batches.
-DEFAULT_COPY_WINDOW = "1 hour"
+# What the log reports count by. Copies of a delivery agree in all of it.
+COUNTED_COLUMNS = ("log_id", "created_at", "status", "ratelimit_limit", "method")
 
 
 def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,21 +68,20 @@ def first_seen_rows(batch: DataFrame) -> DataFrame:
     if "_first_seen" not in batch.columns:
         return batch
     fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-    return fresh.drop("_first_seen", "_last_seen", "_arrival")
+    return fresh.drop("_first_seen", "_last_seen")
 
 
-def unique_deliveries(stream: DataFrame, window: str = DEFAULT_COPY_WINDOW) -> DataFrame:
-    """Each delivery once: a streaming aggregation keyed by the whole row.
+def unique_deliveries(stream: DataFrame) -> DataFrame:
+    """Each delivery once: a streaming aggregation keyed by its id and the few
+    short columns that reports count by.
 
-    Copies share ``received_at``, which is part of the key, so the watermark
-    on it lets Spark drop a key's state ``window`` after its arrival. Unlike
-    a streaming ``dropDuplicates``, an aggregation combines rows map-side, so
-    a delivery repeated many times sends one row per task to its state
-    partition.
+    There is no watermark, since it would also drop new rows of files that
+    arrive out of order; the state therefore keeps one small entry per
+    delivery. Unlike a streaming ``dropDuplicates``, an aggregation combines
+    rows map-side, so a delivery repeated many times sends one row per task to
+    its state partition.
     """
-    arrival = F.col("received_at").cast("timestamp").alias("_arrival")
-    keyed = _stamp_batch(stream.select("*", arrival)).withWatermark("_arrival", window)
-    return keyed.groupBy(*stream.columns, "_arrival").agg(*_first_and_last_seen())
+    return _stamp_batch(stream.select(*COUNTED_COLUMNS)).groupBy(*COUNTED_COLUMNS).agg(*_first_and_last_seen())
 
 
 @dataclass(frozen=True)
@@ -175,7 +174,7 @@ def start_report(
     spark = stream.sparkSession
     table = AdditiveTable(
         spark, table_root, report.key, report.columns,
-        lambda s: s.createDataFrame([], report.schema),
+        lambda s: s.createDataFrame([], report.schema), owner=checkpoint,
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

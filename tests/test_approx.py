@@ -51,11 +51,11 @@ def test_top_params_estimate(logs):
             assert name in got
 
 
-def test_flat_distribution_falls_back_to_exact(spark):
-    # Made-up requests: 50 parameter names used once each, so no candidate
-    # list can prove the top ten and the exact aggregate decides.
+def test_flat_distribution_is_exact(spark):
+    # Made-up requests: 50 parameter names used once each, so names
+    # settle the top ten.
     rows = [(i, None, None, None, None, None, None, None, None, None, None, None, f'{{"p{i:02d}":1}}')
             for i in range(50)]
     logs = spark.createDataFrame(rows, REQUEST_LOGS)
-    got = [tuple(r) for r in approx.approx_top_params(logs, support=0.5).collect()]
+    got = [tuple(r) for r in approx.approx_top_params(logs).collect()]
     assert got == [(f"p{i:02d}", 1) for i in range(10)]

@@ -73,7 +73,7 @@ def test_empty_input(spark):
 
 def test_params_names(logs):
     got = [tuple(r) for r in traffic.top_params(logs).collect()]
-    assert got == [("q", 3), ("a", 1), ("f", 1), ("page", 1)] or got == [("q", 3), ("f", 1), ("page", 1)]
+    assert got == [("q", 3), ("f", 1), ("page", 1)]
 
 
 def test_params_reject_trailing_text(logs):
