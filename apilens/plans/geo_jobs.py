@@ -96,7 +96,8 @@ def enrich_geo_by_day(
 
     A day is marked done after its append commits, so a rerun after a stop
     resumes at the first unmarked day; re-running a day whose append
-    committed but whose mark did not adds nothing. Sessions with no
+    committed but whose mark did not adds nothing. Cities of sessions that
+    arrive late for a finished day are added by the next run. Sessions with no
     ``created_at`` belong to no day. Only the per-day row counts (one row per
     calendar day) reach the driver.
     """
@@ -140,6 +141,9 @@ def enrich_geo_by_day(
             added = store.append_missing(rows.where(cond))
         store.mark_done(name)
         done.append((name, added))
+    if not done and per_day:
+        # Sessions that came late for finished days, and no newer day to take them along.
+        done.append((max(per_day).isoformat(), store.append_missing(rows)))
     return done
 
 

@@ -100,6 +100,17 @@ def test_by_day_equals_all_at_once_and_resumes(spark, inputs, scratch):
     assert rows_of(fresh.read()) == expected
 
 
+def test_late_city_of_a_finished_day_is_added(spark, inputs, scratch):
+    sessions, websites, geo_data, replies = inputs
+    store = GeoDimension(spark, os.path.join(scratch, "geo"))
+    store.create(geo_data)
+    early = sessions.where("city is distinct from 'Reims'")
+    geo_jobs.enrich_geo_by_day(store, early, websites, replies=replies)
+    assert "Reims" not in {r.city for r in store.read().collect()}
+    assert sum(n for _, n in geo_jobs.enrich_geo_by_day(store, sessions, websites, replies=replies)) == 1
+    assert rows_of(store.read()) == rows_of(geo.enrich_geo(sessions, websites, geo_data, replies=replies))
+
+
 def test_resolver_equals_reply_table(spark, inputs):
     sessions, websites, geo_data, replies = inputs
     table = dict(REPLIES)
