@@ -273,3 +273,11 @@ def city_spelling_variants(
     return groups.where(F.size("spellings") > 1).select(
         F.col("spellings")[0].alias("city"), "spellings", "stored"
     )
+
+
+def stale_geo_rows(sessions: DataFrame, websites: DataFrame, geo_data: DataFrame) -> DataFrame:
+    """Dimension rows left by empty replies (country '' and coordinates 0, 0),
+    with the number of sessions of exactly that city, 0 if none."""
+    leftover = geo_data.where("country_code = '' and latitude = 0 and longitude = 0")
+    counts = site_sessions(sessions, websites).groupBy("city").agg(F.count(F.lit(1)).alias("sessions"))
+    return leftover.join(counts, "city", "left").select(*geo_data.columns, F.coalesce("sessions", F.lit(0)).alias("sessions"))

@@ -430,6 +430,20 @@ def daily_status_breakdown(logs: DataFrame, deduplicated: bool = False) -> DataF
     )
 
 
+def daily_quota_exhaustion(logs: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Metered requests per API key and day, how many were turned away for an
+    exhausted quota (429), and their percentage. '' counts as a key."""
+    req = metered(
+        unique_requests(logs, "created_at", "ratelimit_limit", "status", "api_key", deduplicated=deduplicated)
+    ).where(F.col("api_key").isNotNull())
+    turned_away = F.coalesce(F.col("status") == 429, F.lit(False))
+    return req.groupBy("api_key", day_bucket("created_at").alias("day")).agg(
+        count_rows().alias("requests"),
+        F.count_if(turned_away).alias("exhausted"),
+        percent_of_rows(turned_away).alias("exhausted_pct"),
+    )
+
+
 # ---------------------------------------------------------------- health path and latency
 
 

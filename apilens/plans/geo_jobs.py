@@ -150,3 +150,8 @@ def enrich_geo_by_day(
 def city_spelling_variants(spark, root):
     t = Tables(spark, root)
     return geo.city_spelling_variants(t.sessions(), t.websites(), t.geo_data())
+
+
+def stale_geo_rows(spark, root):
+    t = Tables(spark, root)
+    return geo.stale_geo_rows(t.sessions(), t.websites(), t.geo_data())

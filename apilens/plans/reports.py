@@ -261,3 +261,7 @@ def hourly_latency_percentiles(spark, root):
 
 def daily_top_clients(spark, root):
     return traffic.daily_top_clients(_logs(spark, root))
+
+
+def daily_quota_exhaustion(spark, root):
+    return traffic.daily_quota_exhaustion(_logs(spark, root))
