@@ -275,9 +275,44 @@ def city_spelling_variants(
     )
 
 
+# Dimension rows that an empty reply left behind.
+LEFTOVER = "country_code = '' and latitude = 0 and longitude = 0"
+
+
 def stale_geo_rows(sessions: DataFrame, websites: DataFrame, geo_data: DataFrame) -> DataFrame:
     """Dimension rows left by empty replies (country '' and coordinates 0, 0),
     with the number of sessions of exactly that city, 0 if none."""
-    leftover = geo_data.where("country_code = '' and latitude = 0 and longitude = 0")
+    leftover = geo_data.where(LEFTOVER)
     counts = site_sessions(sessions, websites).groupBy("city").agg(F.count(F.lit(1)).alias("sessions"))
     return leftover.join(counts, "city", "left").select(*geo_data.columns, F.coalesce("sessions", F.lit(0)).alias("sessions"))
+
+
+def repair_geo_data(
+    geo_data: DataFrame,
+    replies: DataFrame | None = None,
+    resolver: Callable[[str], str | None] | None = None,
+) -> DataFrame:
+    """The dimension with its leftovers of empty replies looked up again.
+
+    A leftover takes the values of a successful reply and otherwise stays as
+    it is, as do all other rows. Only leftovers are looked up.
+    """
+    cities = geo_data.where(LEFTOVER).select("city").distinct()
+    looked_up = geocode_from_replies(cities, replies) if replies is not None else geocode_with(cities, resolver)
+    found = parse_geocodes(looked_up).where(F.col("outcome") == OK)
+    answers = found.groupBy("city").agg(F.min(F.struct(*GEO_COLUMNS[1:])).alias("answer"))
+    stale = F.expr(LEFTOVER) & F.col("answer").isNotNull()
+    return geo_data.join(answers, "city", "left").select(
+        "city", *[F.when(stale, F.col("answer")[c]).otherwise(F.col(c)).alias(c) for c in GEO_COLUMNS[1:]]
+    )
+
+
+def visitor_map(sessions: DataFrame, websites: DataFrame | Iterable[str], geo_data: DataFrame) -> DataFrame:
+    """Sessions of the chosen sites per stored city, with the city's place.
+
+    Cities without coordinates (NULL, or both 0) and cities without sessions
+    are left out.
+    """
+    placed = geo_data.where("latitude is not null and longitude is not null and not (latitude = 0 and longitude = 0)")
+    counts = site_sessions(sessions, websites).groupBy("city").agg(F.count(F.lit(1)).alias("sessions"))
+    return placed.join(counts, "city").select(*GEO_COLUMNS, "sessions")

@@ -94,3 +94,10 @@ grouped AS (
 )
 SELECT spellings[1] AS city, spellings, stored FROM grouped WHERE len(spellings) > 1
 """
+
+VISITOR_MAP = f"""
+SELECT g.city, country_code, region, latitude, longitude, count(*) AS sessions
+FROM geo_data g JOIN ({SITE_SESSIONS}) s ON s.city = g.city
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)
+GROUP BY ALL
+"""

@@ -155,3 +155,25 @@ def city_spelling_variants(spark, root):
 def stale_geo_rows(spark, root):
     t = Tables(spark, root)
     return geo.stale_geo_rows(t.sessions(), t.websites(), t.geo_data())
+
+
+def visitor_map(spark, root):
+    t = Tables(spark, root)
+    return geo.visitor_map(t.sessions(), t.websites(), t.geo_data())
+
+
+def repair_geo_into(
+    store: GeoDimension,
+    repaired: GeoDimension,
+    replies: DataFrame | None = None,
+    resolver: Callable[[str], str | None] | None = None,
+) -> DataFrame:
+    """Look the leftovers of ``store`` up again and write the whole dimension to
+    the new store ``repaired``, which is returned reread.
+
+    ``store`` itself is never changed, so it stays readable whatever happens;
+    later jobs take ``repaired`` once this has returned. After a failed write,
+    repeat with another new folder.
+    """
+    repaired.create(geo.repair_geo_data(store.read(), replies, resolver))
+    return repaired.read()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apilens.operators import approx, checks, jobs, traffic
+from apilens.operators import approx, checks, jobs, traffic, usage
 from apilens.sources.tables import Tables
 
 
@@ -265,3 +265,21 @@ def daily_top_clients(spark, root):
 
 def daily_quota_exhaustion(spark, root):
     return traffic.daily_quota_exhaustion(_logs(spark, root))
+
+
+# ---- usage of the API
+
+def endpoint_usage(spark, root):
+    return usage.endpoint_usage(_logs(spark, root))
+
+
+def menu_demand(spark, root):
+    return usage.menu_demand(_logs(spark, root))
+
+
+def client_retention(spark, root):
+    return usage.client_retention(_logs(spark, root))
+
+
+def service_incidents(spark, root):
+    return usage.service_incidents(_logs(spark, root))
