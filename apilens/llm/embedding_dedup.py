@@ -143,9 +143,11 @@ def near_vectors(rows: DataFrame, least: float = 0.9, trees: int = 8, leaf: int
         return own.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     found = scratch.save(found, "links")
     groups = components(found.select("node", "root"), scratch)
-    # A pair may share leaves of several trees, so links are counted once each.
-    counts = found.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-    counts = counts.select("node", F.aggregate("links", F.lit(0).cast("long"), lambda n, x: n + x["copies"]).alias("others"))
+    # A pair may share leaves of several trees, so links are counted once each: sorted, repeats follow each other.
+    counts = found.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
+    none = F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("others"))
+    add = lambda seen, x: F.struct(x["node"].alias("last"), (seen["others"] + F.when(x["node"] == seen["last"], 0).otherwise(x["copies"])).alias("others"))
+    counts = counts.select("node", F.aggregate("links", none, add, lambda seen: seen["others"]).alias("others"))
     rooted = points.join(groups, "node", "left").join(counts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rooted = scratch.save(rooted.select("embedding", "component", "first", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "rooted")
     least_id = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
