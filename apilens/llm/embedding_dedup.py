@@ -79,41 +79,74 @@ def _unit(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _before(row: np.ndarray, leaf: np.ndarray) -> pa.ListArray:
+    """For each vector in a leaf, the lower leaves of the same vector. Both arrays are sorted by row, then leaf."""
+    start = np.searchsorted(row, row)
+    many = np.arange(len(row)) - start
+    ends = np.concatenate([[0], np.cumsum(many)])
+    at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], many)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaf[at]))
+
+
+def _met_before(a: np.ndarray, b: np.ndarray, before: pa.ListArray) -> np.ndarray:
+    """Whether the vectors of each pair (a, b) share one of the leaves in ``before``."""
+    row = np.repeat(np.arange(len(before)), before.value_lengths().to_numpy())
+    leaves, leaf = np.unique(before.flatten().to_numpy(), return_inverse=True)
+    bits = np.zeros((len(before), len(leaves) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (row, leaf // 64), np.uint64(1) << (leaf % 64).astype(np.uint64))
+    step = 1 + 4_000_000 // bits.shape[1]
+    parts = [(bits[a[i : i + step]] & bits[b[i : i + step]]).any(axis=1) for i in range(0, len(a), step)]
+    return np.concatenate([np.zeros(0, bool), *parts])
+
+
 def _links(points: DataFrame, forest: Forest, least: float, scratch: Scratch, name: str) -> DataFrame:
-    """For every point (node, copies, embedding) with links in a leaf: what it is linked to there, and the least node its links reach there."""
+    """For every point (node, copies, embedding) with links in a leaf: the least node its links reach there, and how many rows it is linked to that no lower leaf has counted.
+
+    A pair that shares several leaves is counted in the lowest one, so counts of
+    leaves add up and no list of pairs leaves a task.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
                 row, leaf = forest.leaves(_unit(part.column(2)))
-                out = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(leaf), *out.columns], ["leaf", "node", "copies", "embedding"])
+                order = np.lexsort((leaf, row))
+                row, leaf = row[order], leaf[order]
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), _before(row, leaf), *part.take(pa.array(row)).columns], ["leaf", "before", "node", "copies", "embedding"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                leaf, many = np.unique(forest.leaves(_unit(batch.column(0).slice(start, 2000)))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(many)], ["leaf", "many"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
+        node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
         vectors = _unit(table["embedding"].combine_chunks())
-        close = vectors @ vectors.T >= least
-        np.fill_diagonal(close, False)
+        close = np.triu(vectors @ vectors.T >= least, 1)
+        if (block != block[0]).any():  # each block is compared with itself elsewhere
+            close &= block[:, None] != block[None, :]
         a, b = np.nonzero(close)
         order = np.argsort(node, kind="stable")
         rank = np.argsort(order)
         root = node[order][joined_nodes(rank[a], rank[b], len(node))][rank]
-        many = close.sum(axis=1)
-        linked = np.flatnonzero(many)
-        ends = pa.array(np.concatenate([[0], np.cumsum(many[linked])]), pa.int32())
-        lists = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(node[b]), pa.array(copies[b])], ["node", "copies"]))
-        return pa.table({"node": node[linked], "links": lists, "root": root[linked]})
+        linked = np.unique(np.concatenate([a, b]))
+        new = ~_met_before(a, b, table["before"].combine_chunks())
+        a, b = a[new], b[new]
+        others = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+        return pa.table({"node": node[linked], "others": others[linked].astype(np.int64), "root": root[linked]})
 
     vector = points.schema["embedding"].dataType.simpleString()
-    routed = points.mapInArrow(route, f"leaf long, node long, copies long, embedding {vector}")
-    sizes = points.select("node", "copies", "embedding").mapInArrow(route, f"leaf long, node long, copies long, embedding {vector}").groupBy("leaf").count()
+    sizes = points.select("embedding").mapInArrow(count, "leaf long, many long").groupBy("leaf").agg(F.sum("many").alias("count"))
     large = scratch.save(sizes.where(F.col("count") > 2 * BLOCK).select("leaf", F.ceil(F.col("count") / BLOCK).alias("blocks")), name)
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.least(o, block) * F.col("blocks") + F.greatest(o, block))
-    parts = routed.join(large, "leaf", "left").withColumn("part", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pairs)))
-    return parts.select("leaf", "part", "node", "copies", "embedding").groupBy("leaf", "part").applyInArrow(compare, "node long, links array<struct<node: long, copies: long>>, root long")
+    block = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    routed = points.mapInArrow(route, f"leaf long, before array<long>, node long, copies long, embedding {vector}")
+    parts = routed.join(large, "leaf", "left").withColumn("block", block)
+    pairs = F.transform(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1), lambda o: F.least(o, "block") * F.col("blocks") + F.greatest(o, "block"))
+    parts = parts.withColumn("part", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pairs)))
+    return parts.select("leaf", "part", "block", "before", "node", "copies", "embedding").groupBy("leaf", "part").applyInArrow(compare, "node long, others long, root long")
 
 
 def near_vectors(rows: DataFrame, least: float = 0.9, trees: int = 8, leaf: int = 512, spill: float = 0.06, sample: int = 50_000) -> DataFrame:
@@ -136,18 +169,15 @@ def near_vectors(rows: DataFrame, least: float = 0.9, trees: int = 8, leaf: int
     for width, count in sorted(points.groupBy(F.size("embedding")).count().collect()):
         same = points.where(F.size("embedding") == width).select("node", "copies", "embedding")
         drawn = same.orderBy(F.xxhash64("embedding")).limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
-        forest = grow(_unit(drawn), max(0, int(np.ceil(np.log2(count / leaf)))), trees, spill)
+        levels = np.log(count / leaf) / -np.log(0.5 + spill)  # each side of a split gets its spill too
+        forest = grow(_unit(drawn), max(0, int(np.ceil(levels))), trees, spill)
         links = _links(same, forest, least, scratch, f"large-leaves-{width}")
         found = links if found is None else found.unionByName(links)
     if found is None:
         return own.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     found = scratch.save(found, "links")
     groups = components(found.select("node", "root"), scratch)
-    # A pair may share leaves of several trees, so links are counted once each: sorted, repeats follow each other.
-    counts = found.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("links"))
-    none = F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("others"))
-    add = lambda seen, x: F.struct(x["node"].alias("last"), (seen["others"] + F.when(x["node"] == seen["last"], 0).otherwise(x["copies"])).alias("others"))
-    counts = counts.select("node", F.aggregate("links", none, add, lambda seen: seen["others"]).alias("others"))
+    counts = found.groupBy("node").agg(F.sum("others").alias("others"))
     rooted = points.join(groups, "node", "left").join(counts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rooted = scratch.save(rooted.select("embedding", "component", "first", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "rooted")
     least_id = rooted.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -4,6 +4,7 @@ import io
 import random
 
 import numpy as np
+import pytest
 
 from apilens.llm import embedding_dedup, page_text, warc
 from apilens.llm.page_archive import archived
@@ -69,7 +70,10 @@ def test_unwanted_payloads_are_passed_over():
     assert len(list(warc.read_records(io.BytesIO(stream.getvalue())))) == 3
 
 
-def test_embeddings(spark):
+@pytest.mark.parametrize("block", [embedding_dedup.BLOCK, 40])
+def test_embeddings(spark, monkeypatch, block):
+    """Counts and groups agree with all pairs compared, also where leaves are split in blocks."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     rand = np.random.default_rng(0)
     base = rand.standard_normal((900, 16))
     vectors = np.concatenate([base, base[:200] + 0.2 * rand.standard_normal((200, 16)), base[:1] + 0.01 * rand.standard_normal((120, 16)), base[5:6].repeat(30, 0)])
