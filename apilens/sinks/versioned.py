@@ -30,19 +30,22 @@ class VersionedTable:
     def _dir(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:010d}"
 
+    def _folders(self) -> list[int]:
+        """Numbers of all version folders, committed or not, newest first."""
+        names = fs.list_names(self.spark, self.root)
+        found = [n[len(_PREFIX):] for n in names if n.startswith(_PREFIX)]
+        return sorted((int(n) for n in found if n.isdigit()), reverse=True)
+
+    def _is_committed(self, version: int) -> bool:
+        return fs.exists(self.spark, f"{self._dir(version)}/{_COMMITTED}")
+
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        out = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                v = int(name[len(_PREFIX):])
-                if fs.exists(self.spark, f"{self._dir(v)}/{_COMMITTED}"):
-                    out.append(v)
-        return sorted(out)
+        return [v for v in reversed(self._folders()) if self._is_committed(v)]
 
     def current(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        """The newest committed version. Older ones are not looked at."""
+        return next((v for v in self._folders() if self._is_committed(v)), None)
 
     def metadata(self, version: int | None = None) -> dict:
         version = self.current() if version is None else version
@@ -63,12 +66,7 @@ class VersionedTable:
         The new folder number is above every folder present, committed or
         not, so a retry never writes into the leftovers of a failed attempt.
         """
-        taken = [
-            int(n[len(_PREFIX):])
-            for n in fs.list_names(self.spark, self.root)
-            if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()
-        ]
-        version = (max(taken) + 1) if taken else 1
+        version = max(self._folders(), default=0) + 1
         df.write.mode("errorifexists").parquet(self._dir(version))
         return version
 

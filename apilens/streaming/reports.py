@@ -1,20 +1,15 @@
 """Streaming reports over the access log and the run table.
 
-The log is read as a stream of Parquet files in arrival order. A redelivered
-row carries the same ``log_id`` and ``received_at`` as its original, so a
-de-duplication that remembers rows for a short arrival-time window (a
-watermark on ``received_at``) removes copies with bounded state. Late rows,
-whose ``created_at`` is far behind, are never dropped: the watermark is on
-arrival time, and each row is counted in the bucket of its own
-``created_at``. De-duplication is a streaming aggregation in update mode, so
-hot keys are combined map-side; a batch counts the keys that first appeared
-in it.
+The log is read as a stream of Parquet files, in whatever order they arrive.
+A redelivered row is an exact copy of its original, so each micro-batch leaves
+out what ``SeenRows`` holds from earlier ones. Late rows, whose ``created_at`` is
+far behind, are counted in the bucket of their own ``created_at``.
 
 Each micro-batch is aggregated with the batch reports of
 ``apilens.operators`` and merged into an ``AdditiveTable``. Reports that are
 ratios keep their numerator and denominator and compute the ratio on read.
-Exact distinct visitors keep the (hour, client) pairs in Spark's state store,
-so a pair is counted in the batch where it first appears.
+Exact distinct visitors are counted in the same way: a (hour, client) pair
+counts in the batch that first brings it.
 """
 
 from __future__ import annotations
@@ -29,10 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from apilens.functions.columns import ERROR_STATUS, count_rows, date_of, hour_bucket, is_metered
 from apilens.operators import jobs, traffic
 from apilens.sources.schemas import REQUEST_LOGS, TASKS
+from apilens.streaming.seen import SeenRows
 from apilens.streaming.sink import AdditiveTable
 
-# What the log reports count by. Copies of a delivery agree in all of it.
-COUNTED_COLUMNS = ("log_id", "created_at", "status", "ratelimit_limit", "method")
+# What the log reports count by, and the arrival time that tells where to look for copies.
+COUNTED_COLUMNS = ("log_id", "received_at", "created_at", "status", "ratelimit_limit", "method")
 
 
 def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,58 +47,34 @@ def task_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def _stamp_batch(df: DataFrame) -> DataFrame:
-    """Add the micro-batch's time as a column. ``current_timestamp()`` is
-    fixed per micro-batch (and kept when a batch is replayed)."""
-    return df.withColumn("_batch_time", F.current_timestamp())
+def deliveries(batch: DataFrame) -> DataFrame:
+    """The few short columns that reports count by."""
+    return batch.select(*COUNTED_COLUMNS)
 
 
-def _first_and_last_seen():
-    """Within a streaming aggregation, the batch time a key was first and last
-    updated; a key is new in a batch exactly when the two are equal."""
-    return F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen")
-
-
-def first_seen_rows(batch: DataFrame) -> DataFrame:
-    """The rows of an update-mode batch whose key appeared in this batch."""
-    if "_first_seen" not in batch.columns:
-        return batch
-    fresh = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-    return fresh.drop("_first_seen", "_last_seen")
-
-
-def unique_deliveries(stream: DataFrame) -> DataFrame:
-    """Each delivery once: a streaming aggregation keyed by its id and the few
-    short columns that reports count by.
-
-    There is no watermark, since it would also drop new rows of files that
-    arrive out of order; the state therefore keeps one small entry per
-    delivery. Unlike a streaming ``dropDuplicates``, an aggregation combines
-    rows map-side, so a delivery repeated many times sends one row per task to
-    its state partition.
-    """
-    return _stamp_batch(stream.select(*COUNTED_COLUMNS)).groupBy(*COUNTED_COLUMNS).agg(*_first_and_last_seen())
+def visits(batch: DataFrame) -> DataFrame:
+    """The (hour, client) pairs of a batch."""
+    return batch.select(hour_bucket("created_at").alias("hour"), "hashed_ip")
 
 
 @dataclass(frozen=True)
 class StreamingReport:
     """How a report is kept current from a stream.
 
-    ``prepare`` turns the raw stream into the rows each batch aggregates
-    (stateful steps go here); ``partial`` aggregates one batch; ``view`` turns
-    the stored counts into the report's columns.
+    ``rows`` picks from a micro-batch what the report counts. Of rows that agree
+    in ``identity`` only the first counts; they share the time ``arrived``.
+    Without an ``identity`` every row counts. ``partial`` aggregates the rows of
+    one batch; ``view`` turns the stored counts into the report's columns.
     """
 
     key: str
     columns: list[str]
     schema: str
-    prepare: Callable[[DataFrame], DataFrame]
     partial: Callable[[DataFrame], DataFrame]
     view: Callable[[DataFrame], DataFrame] = lambda df: df
-
-
-def _status_partial(df: DataFrame) -> DataFrame:
-    return traffic.status_breakdown(df)
+    rows: Callable[[DataFrame], DataFrame] = deliveries
+    identity: tuple[str, ...] = ("log_id",)
+    arrived: str = "received_at"
 
 
 def _error_counts(df: DataFrame) -> DataFrame:
@@ -112,49 +84,44 @@ def _error_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(stream: DataFrame) -> DataFrame:
-    """(hour, client) pairs kept in state; each is counted in the batch where
-    it first appears. The aggregation combines a hot client's rows map-side."""
-    with_hour = _stamp_batch(stream.select(hour_bucket("created_at").alias("hour"), "hashed_ip"))
-    return with_hour.groupBy("hour", "hashed_ip").agg(*_first_and_last_seen())
-
-
 _STATUS_SCHEMA = "id int, " + ", ".join(f"{c} bigint" for c in traffic.STATUS_COLUMNS)
 _DAY_STATUS_SCHEMA = "day timestamp_ntz, " + ", ".join(f"{c} bigint" for c in traffic.STATUS_COLUMNS)
 
 TOTAL_REQUESTS = StreamingReport(
-    "id", ["total"], "id int, total bigint", unique_deliveries,
+    "id", ["total"], "id int, total bigint",
     lambda df: df.agg(count_rows().alias("total")).select(F.lit(1).cast("int").alias("id"), "total"),
 )
 HOURLY_REQUESTS = StreamingReport(
-    "hour", ["requests"], "hour timestamp_ntz, requests bigint", unique_deliveries,
+    "hour", ["requests"], "hour timestamp_ntz, requests bigint",
     lambda df: df.groupBy(hour_bucket("created_at").alias("hour")).agg(count_rows().alias("requests")),
 )
 HOURLY_ERROR_RATE = StreamingReport(
     "hour", ["requests", "errors"], "hour timestamp_ntz, requests bigint, errors bigint",
-    unique_deliveries, _error_counts,
+    _error_counts,
     lambda df: df.select("hour", (F.lit(100.0) * F.col("errors") / F.col("requests")).alias("error_pct")),
 )
 HOURLY_UNIQUE_VISITORS = StreamingReport(
-    "hour", ["visitors"], "hour timestamp_ntz, visitors bigint", _pairs,
+    "hour", ["visitors"], "hour timestamp_ntz, visitors bigint",
     lambda df: df.groupBy("hour").agg(F.count("hashed_ip").alias("visitors")),
+    rows=visits, identity=("hour", "hashed_ip"), arrived="hour",
 )
 STATUS_BREAKDOWN = StreamingReport(
-    "id", list(traffic.STATUS_COLUMNS), _STATUS_SCHEMA, unique_deliveries, _status_partial,
+    "id", list(traffic.STATUS_COLUMNS), _STATUS_SCHEMA, traffic.status_breakdown,
 )
 DAILY_STATUS_BREAKDOWN = StreamingReport(
-    "day", list(traffic.STATUS_COLUMNS), _DAY_STATUS_SCHEMA, unique_deliveries,
+    "day", list(traffic.STATUS_COLUMNS), _DAY_STATUS_SCHEMA,
     traffic.daily_status_breakdown,
 )
 REQUESTS_BY_METHOD = StreamingReport(
-    "method", ["total"], "method string, total bigint", unique_deliveries,
+    "method", ["total"], "method string, total bigint",
     lambda df: df.where(is_metered()).groupBy("method").agg(count_rows().alias("total")),
 )
 DAILY_TASK_COUNT = StreamingReport(
-    "date", ["tasks"], "date date, tasks bigint", lambda s: s,
+    "date", ["tasks"], "date date, tasks bigint",
     lambda df: jobs.completed_tasks(df).groupBy(date_of("finished_at").alias("date")).agg(
         count_rows().alias("tasks")
     ),
+    rows=lambda df: df, identity=(),
 )
 
 
@@ -178,13 +145,15 @@ def start_report(
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(report.partial(first_seen_rows(batch)), batch_id)
-
-    writer = (
-        report.prepare(stream).writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-    )
+        if table.has_applied(batch_id):
+            return
+        rows = report.rows(batch)
+        if report.identity:
+            seen = SeenRows(batch.sparkSession, f"{table_root.rstrip('/')}/seen", list(report.identity))
+            rows = seen.add(rows, report.arrived, batch_id)
+        table.apply(report.partial(rows), batch_id)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

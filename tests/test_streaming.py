@@ -8,6 +8,7 @@ import os
 from apilens.operators import traffic
 from apilens.sources.schemas import REQUEST_LOGS
 from apilens.streaming import reports as sr
+from apilens.streaming.seen import SeenRows
 from helpers import rows_of
 
 T = dt.datetime
@@ -86,3 +87,17 @@ def test_late_row_lands_in_its_hour(spark, scratch):
     assert got[T(2025, 10, 1, 9)] == 3
     assert got[None] == 1
     assert sum(got.values()) == 5
+
+
+def test_seen_rows(spark, scratch):
+    """A batch that stopped before its counts were saved counts when repeated; later copies don't."""
+    seen = SeenRows(spark, os.path.join(scratch, "seen"), ["hour", "client"])
+    hours = [T(2025, 10, 1, 9), T(2025, 10, 2, 9), None]
+    rows = spark.createDataFrame([(h, c) for h in hours for c in ("a", None)] * 2, "hour timestamp_ntz, client string")
+    once = rows_of(rows.distinct())
+    assert rows_of(seen.add(rows, "hour", 0)) == once
+    assert rows_of(seen.add(rows, "hour", 0)) == once
+    assert seen.add(rows, "hour", 1).count() == 0
+    later = rows.union(spark.createDataFrame([(hours[0], "b")], rows.schema))
+    assert rows_of(seen.add(later, "hour", 2)) == [(hours[0], "b")]
+    assert seen.add(rows.where("false"), "hour", 3).count() == 0
