@@ -135,15 +135,15 @@ def enrich_geo_by_day(
         # lacks, so nothing is lost whatever state a stop left behind.
         earlier = not done
         pending = sum(n for k, n in per_day.items() if k == d or (earlier and k < d))
-        added = 0
-        if pending:
-            cond = F.col("first_day") <= F.lit(d) if earlier else F.col("first_day") == F.lit(d)
-            added = store.append_missing(rows.where(cond))
+        # ``rows`` has only cities that the store lacks, each on one day.
+        store.append(rows.where(F.col("first_day") <= F.lit(d) if earlier else F.col("first_day") == F.lit(d)), pending)
         store.mark_done(name)
-        done.append((name, added))
+        done.append((name, pending))
     if not done and per_day:
         # Sessions that came late for finished days, and no newer day to take them along.
-        done.append((max(per_day).isoformat(), store.append_missing(rows)))
+        late = sum(per_day.values())
+        store.append(rows, late)
+        done.append((max(per_day).isoformat(), late))
     return done
 
 

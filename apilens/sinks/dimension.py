@@ -49,11 +49,15 @@ class GeoDimension:
         fresh = rows.select(*GEO_COLUMNS).join(self.read().select("city"), "city", "left_anti")
         fresh = fresh.checkpoint(eager=True)
         n = fresh.count()
+        self.append(fresh, n)
+        return n
+
+    def append(self, rows: DataFrame, n: int) -> None:
+        """Append ``n`` rows whose cities the store is known to lack."""
         if n:
             # One file per million new rows keeps a run of small appends from
             # leaving many near-empty files behind.
-            fresh.coalesce(max(1, n // ROWS_PER_FILE + 1)).write.mode("append").parquet(self.root)
-        return n
+            rows.select(*GEO_COLUMNS).coalesce(n // ROWS_PER_FILE + 1).write.mode("append").parquet(self.root)
 
     # Progress markers let a job that processes several slices resume after a
     # stop at the first slice not yet done.
