@@ -4,6 +4,11 @@ Each tree splits the vectors again and again at the median of a random direction
 Vectors near a split go to both sides, and every tree draws other directions, so a
 close pair shares a leaf of some tree almost surely. Vectors are compared within
 leaves only; each pair within the limit is a link, and links make up groups.
+
+Trees would cut a group that is larger than a leaf, and lose links. Such groups are
+taken out first, as balls around their centres. By the triangle inequality, vectors
+within half the limit's angle of a centre are all linked and needn't be compared; and
+whatever is linked to a vector of the ball lies within twice the angle of the centre.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from apilens.llm.simhash import joined_nodes
 
 #: A leaf with more vectors is compared in blocks of about this size, pair by pair of blocks.
 BLOCK = 1024
+#: So many sampled vectors are compared with each other to find groups that are larger than a leaf.
+PROBES = 10_000
 
 
 @dataclass
@@ -99,6 +106,104 @@ def _met_before(a: np.ndarray, b: np.ndarray, before: pa.ListArray) -> np.ndarra
     return np.concatenate([np.zeros(0, bool), *parts])
 
 
+def centres(sample: np.ndarray, least: float, many: int) -> np.ndarray:
+    """Centres of the balls that hold at least ``many`` of the unit vectors in ``sample``, the fullest first."""
+
+    def near(others: np.ndarray) -> np.ndarray:
+        parts = [(sample[i : i + 1000] @ others.T >= least).sum(axis=1) for i in range(0, len(sample), 1000)]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
+    found, left = [], np.ones(len(sample), bool)
+    count = near(sample)
+    while len(sample) and (count * left).max() >= many:
+        first = np.argmax(count * left)
+        centre = sample[left & (sample @ sample[first] >= least)].sum(axis=0)
+        centre /= np.linalg.norm(centre)
+        inside = left & (sample @ centre >= least)
+        if inside.sum() >= many:
+            found.append(centre)
+        inside[first] = True
+        left &= ~inside
+        count -= near(sample[inside])
+    return np.array(found).reshape(-1, sample.shape[1])
+
+
+def _homes(vectors: np.ndarray, balls: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ball that each unit vector belongs to, or the number of balls if to none, and its cosines with all centres."""
+    cosines = vectors @ balls.T
+    return np.where(cosines.max(axis=1) >= least, cosines.argmax(axis=1), len(balls)), cosines
+
+
+def _outside(points: DataFrame, balls: np.ndarray, least: float) -> DataFrame:
+    """The ``points`` that belong to no ball."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
+                yield part.filter(pa.array(_homes(_unit(part.column(2)), balls, least)[0] == len(balls)))
+
+    return points.mapInArrow(run, points.schema)
+
+
+def _ball_links(points: DataFrame, balls: np.ndarray, least: float, scratch: Scratch, name: str) -> DataFrame:
+    """Links with at least one end in a ball, in the form of ``_links``.
+
+    A pair with ends in two balls is counted in the first one. The inner vectors of
+    a ball are all linked; others are compared with it in blocks.
+    """
+    angle = np.arccos(least)
+    inner, reach = np.cos(angle / 2) + 1e-12, np.cos(min(np.pi, 2 * angle)) - 1e-12
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
+                home, cosines = _homes(_unit(part.column(2)), balls, least)
+                row, ball = np.nonzero((home[:, None] == np.arange(len(balls))) | (cosines >= reach) & (home[:, None] > np.arange(len(balls))))
+                own = home[row] == ball
+                yield pa.RecordBatch.from_arrays([pa.array(ball), pa.array(own), pa.array(own & (cosines[row, ball] >= inner)), *part.take(pa.array(row)).columns], ["ball", "own", "inner", "node", "copies", "embedding"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, copies, block, own, inner = (table[c].to_numpy() for c in ("node", "copies", "block", "own", "inner"))
+        vectors = _unit(table["embedding"].combine_chunks())
+        close = np.triu(vectors @ vectors.T >= least, 1) & (own[:, None] | own) & ~(inner[:, None] & inner)
+        if (block != block[0]).any():  # each block is compared with itself elsewhere
+            close &= block[:, None] != block
+        return _counted(node, copies, *np.nonzero(close))
+
+    vector = points.schema["embedding"].dataType.simpleString()
+    placed = scratch.save(points.mapInArrow(place, f"ball long, own boolean, inner boolean, node long, copies long, embedding {vector}"), name)
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK)
+    sizes = placed.groupBy("ball").agg(
+        blocks(~F.col("inner")).alias("outer_blocks"), blocks(F.col("inner")).alias("inner_blocks"),
+        F.sum(F.when(F.col("inner"), F.col("copies"))).alias("inside"), F.min(F.when(F.col("inner"), F.col("node"))).alias("root"),
+    )
+    placed = placed.join(F.broadcast(sizes), "ball")
+    all_linked = placed.where("inner").select("node", (F.col("inside") - F.col("copies")).alias("others"), "root")
+    # Outer blocks come first. Each is compared with all blocks, an inner one with the outer ones only.
+    turn = F.xxhash64("node")
+    block = F.when(F.col("inner"), F.col("outer_blocks") + F.pmod(turn, "inner_blocks")).otherwise(F.pmod(turn, "outer_blocks"))
+    with_blocks = F.when(F.col("inner"), F.col("outer_blocks")).otherwise(F.col("outer_blocks") + F.col("inner_blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), with_blocks - 1), lambda o: F.struct(F.least(o, "block").alias("low"), F.greatest(o, "block").alias("high")))
+    parts = placed.where("outer_blocks > 0").withColumn("block", block).withColumn("part", F.explode(pairs))
+    parts = parts.select("ball", "part", "block", "own", "inner", "node", "copies", "embedding")
+    return all_linked.unionByName(parts.groupBy("ball", "part").applyInArrow(compare, "node long, others long, root long"))
+
+
+def _counted(node: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray, new: np.ndarray | None = None) -> pa.Table:
+    """For every node with links (a, b): how many rows its ``new`` links (all by default) reach, and the least node that links join it to."""
+    order = np.argsort(node, kind="stable")
+    rank = np.argsort(order)
+    root = node[order][joined_nodes(rank[a], rank[b], len(node))][rank]
+    linked = np.unique(np.concatenate([a, b]))
+    if new is not None:
+        a, b = a[new], b[new]
+    others = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
+    return pa.table({"node": node[linked], "others": others[linked].astype(np.int64), "root": root[linked]})
+
+
 def _links(points: DataFrame, forest: Forest, least: float, scratch: Scratch, name: str) -> DataFrame:
     """For every point (node, copies, embedding) with links in a leaf: the least node its links reach there, and how many rows it is linked to that no lower leaf has counted.
 
@@ -129,14 +234,7 @@ def _links(points: DataFrame, forest: Forest, least: float, scratch: Scratch, na
         if (block != block[0]).any():  # each block is compared with itself elsewhere
             close &= block[:, None] != block[None, :]
         a, b = np.nonzero(close)
-        order = np.argsort(node, kind="stable")
-        rank = np.argsort(order)
-        root = node[order][joined_nodes(rank[a], rank[b], len(node))][rank]
-        linked = np.unique(np.concatenate([a, b]))
-        new = ~_met_before(a, b, table["before"].combine_chunks())
-        a, b = a[new], b[new]
-        others = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        return pa.table({"node": node[linked], "others": others[linked].astype(np.int64), "root": root[linked]})
+        return _counted(node, copies, a, b, ~_met_before(a, b, table["before"].combine_chunks()))
 
     vector = points.schema["embedding"].dataType.simpleString()
     sizes = points.select("embedding").mapInArrow(count, "leaf long, many long").groupBy("leaf").agg(F.sum("many").alias("count"))
@@ -169,8 +267,18 @@ def near_vectors(rows: DataFrame, least: float = 0.9, trees: int = 8, leaf: int
     for width, count in sorted(points.groupBy(F.size("embedding")).count().collect()):
         same = points.where(F.size("embedding") == width).select("node", "copies", "embedding")
         drawn = same.orderBy(F.xxhash64("embedding")).limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
-        levels = np.log(count / leaf) / -np.log(0.5 + spill)  # each side of a split gets its spill too
-        forest = grow(_unit(drawn), max(0, int(np.ceil(levels))), trees, spill)
+        drawn = _unit(drawn)
+        probes = drawn[:PROBES]
+        balls = centres(probes, least, max(8, int(leaf * len(probes) / count)))
+        if len(balls):
+            links = _ball_links(same, balls, least, scratch, f"balls-{width}")
+            found = links if found is None else found.unionByName(links)
+            apart = _homes(drawn, balls, least)[0] == len(balls)
+            same, count, drawn = _outside(same, balls, least), count * apart.mean(), drawn[apart]
+        if not len(drawn):  # too few are left for splits
+            drawn = probes[:1]
+        levels = np.log(max(count, 1) / leaf) / -np.log(0.5 + spill)  # each side of a split gets its spill too
+        forest = grow(drawn, max(0, int(np.ceil(levels))), trees, spill)
         links = _links(same, forest, least, scratch, f"large-leaves-{width}")
         found = links if found is None else found.unionByName(links)
     if found is None:

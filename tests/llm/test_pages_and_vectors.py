@@ -89,3 +89,19 @@ def test_embeddings(spark, monkeypatch, block):
     assert [found[n + i].n_links for i in range(7)] == [0, 0, 0, 0, 0, 1, 1] and found[n + 6].component_id == n + 5
     assert all(found[r.component_id].kept for r in found.values())
     assert embedding_dedup.near_vectors(spark.createDataFrame(rows[:1], "vec_id long, embedding array<float>").where("false")).count() == 0
+
+
+@pytest.mark.parametrize("noise", [0.05, 0.28])
+def test_large_group_of_near_vectors(spark, monkeypatch, noise):
+    """A third of all vectors are near copies of each other, many times a leaf, and no link is lost, whether the group is tight or as wide as the limit allows."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 300)
+    rand = np.random.default_rng(1)
+    base = rand.standard_normal((4000, 32))
+    vectors = np.concatenate([base, base[:1] + noise * rand.standard_normal((2000, 32)), base[1:2] + noise * rand.standard_normal((100, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embedding_dedup.near_vectors(rows, leaf=64).collect()}
+    own = np.array([found[i].n_links for i in range(len(unit))])
+    assert (own <= links).all() and own.sum() >= 0.999 * links.sum()
+    assert {found[i].component_id for i in np.nonzero(unit @ unit[0] >= 0.9)[0]} == {0}
