@@ -1,9 +1,10 @@
 """License notices in documents, by an exact set-similarity join of text blocks with notice templates.
 
-A line of text matches a template if it holds at least the given share of the
-template's words. Words are ordered by how often they occur in the corpus, the
+A template matches where a stretch of text, little longer than the template, holds at
+least the given share of its words, and all words that name the license. The join
+finds blocks of text that may hold such a stretch. Words are ordered by how often they occur in the corpus, the
 rarest first. A match must then share a word among the first few of both sides
-(prefix filter), the line must have enough words (length filter), and enough of
+(prefix filter), the block must have enough words (length filter), and enough of
 them must follow the shared one (positional filter). What passes is compared in full.
 """
 
@@ -43,6 +44,23 @@ TEMPLATES = {
     "unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+#: The words of each template that a notice can't do without. Matches are placed at the first one.
+TELLING = {
+    "agpl-3.0": "affero",
+    "apache-2.0": "apache",
+    "bsd": "redistribution",
+    "cc-by-4.0": "attribution",
+    "cc-by-nc-4.0": "nc",
+    "cc-by-sa-4.0": "sa",
+    "cc0-1.0": "waived",
+    "gpl-3.0": "general",
+    "isc": "fee",
+    "mit": "mit",
+    "mit-text": "charge",
+    "mpl-2.0": "mozilla",
+    "unlicense": "unencumbered",
+}
+
 #: A word: lower-case letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The one character beyond ASCII whose lower case is an ASCII letter (k).
@@ -67,31 +85,51 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
     return F.array_compact(F.transform(words, at))
 
 
-def _matches(blocks: DataFrame, templates: dict[str, set[str]], order: dict[str, int], threshold: float) -> DataFrame:
-    """row, label and share for each block of ``blocks`` (row, block, tokens) that holds a template to ``threshold`` or more.
+def _span(template: str, threshold: float) -> int:
+    """How many words a stretch of text that matches ``template`` has at most."""
+    return math.ceil(len(re.findall(WORD, template.lower())) / threshold - 1e-9)
+
+
+def _most_held() -> Column:
+    """For each word of ``words`` that is the template's first telling one: its number, and the most template words in a stretch around it that has all telling ones."""
+
+    def held(i: Column) -> Column:
+        stretch = F.slice("words", i + 1, F.col("span"))
+        return F.when(F.size(F.array_intersect("telling", stretch)) == F.size("telling"), F.size(F.array_intersect("template", stretch)))
 
-    A block that holds several templates counts for the one it holds the most of.
+    def around(word: Column, i: Column) -> Column:
+        starts = F.sequence(F.greatest(F.lit(0), i - F.col("span") + 1), i)
+        return F.when(word == F.get("telling", F.lit(0)), F.struct((F.col("start") + i).alias("at"), F.array_max(F.transform(starts, held)).alias("held")))
+
+    return F.array_compact(F.transform("words", around))
+
+
+def _matches(blocks: DataFrame, templates: dict[str, str], telling: dict[str, str], order: dict[str, int], threshold: float) -> DataFrame:
+    """row, label, at (number of a word) and share for each place in ``blocks`` (row, start, words) where a template matches.
 
     ``order`` numbers the templates' words from the rarest to the most frequent.
     """
     heads = []
-    for label, words in templates.items():
-        ranks = sorted(order[w] for w in words)
-        need = math.ceil(threshold * len(ranks) - 1e-9)
-        for place, rank in enumerate(ranks[: len(ranks) - need + 1]):
-            heads.append(F.struct(F.lit(rank).alias("rank"), F.lit(place).alias("place"), F.lit(need).alias("need"), F.lit(label).alias("label"), _literal(ranks).alias("ranks")))
+    for label, text in templates.items():
+        words = sorted(set(re.findall(WORD, text.lower())), key=order.get)
+        need = math.ceil(threshold * len(words) - 1e-9)
+        for place, word in enumerate(words[: len(words) - need + 1]):
+            heads.append(F.struct(
+                F.lit(order[word]).alias("rank"), F.lit(place).alias("place"), F.lit(need).alias("need"), F.lit(label).alias("label"), _literal(words).alias("template"),
+                _literal(telling[label].split()).alias("telling"), F.lit(_span(text, threshold)).alias("span"),
+            ))
     index = blocks.sparkSession.range(1).select(F.inline(F.array(*heads)))
-    ranked = F.array_sort(F.transform("tokens", lambda t: F.element_at(F.create_map(*[F.lit(x) for pair in order.items() for x in pair]), t)))
-    starts = blocks.select("row", "block", ranked.alias("own")).select("row", "block", "own", F.posexplode("own").alias("own_place", "rank"))
-    size = F.size("own")
-    after = 1 + F.least(size - F.col("own_place"), F.size("ranks") - F.col("place")) - 1
-    found = starts.join(index, "rank").where((size >= F.col("need")) & (F.col("own_place") <= size - F.col("need")) & (after >= F.col("need")))
-    shared = F.size(F.array_intersect("own", "ranks"))
-    held = found.where(shared >= F.col("need")).select("row", "block", F.struct((shared / F.size("ranks")).alias("share"), "label").alias("best"))
-    return held.groupBy("row", "block").agg(F.max("best").alias("best")).select("row", "best.*")
+    ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    own = F.array_sort(F.transform(F.array_intersect("words", _literal(list(order))), lambda t: F.element_at(ranks, t)))
+    starts = blocks.withColumn("own", own).select("row", "start", "words", F.size("own").alias("size"), F.posexplode("own").alias("own_place", "rank"))
+    after = F.least(F.col("size") - F.col("own_place"), F.size("template") - F.col("place"))
+    found = starts.join(index, "rank").where((F.col("size") >= F.col("need")) & (F.col("own_place") <= F.col("size") - F.col("need")) & (after >= F.col("need")))
+    found = found.where(F.size(F.array_intersect("template", "words")) >= F.col("need"))
+    held = found.select("row", "label", "need", F.size("template").alias("many"), F.inline(_most_held()))
+    return held.where("held >= need").select("row", "label", "at", (F.col("held") / F.col("many")).alias("share"))
 
 
-def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, telling: dict[str, str] = TELLING) -> DataFrame:
     """Which licenses the texts of ``docs`` (doc_id, text) name.
 
     One row per row of ``docs``: doc_id, n_words, n_base (places of ``phrases``),
@@ -99,32 +137,36 @@ def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] =
     place, from 0; null without one), base_labels, labels (those of matching
     ``templates`` too; both distinct, sorted, joined by commas, empty if none) and
     score: 1 if a phrase stands in the text, else the largest share of a matching
-    template, else 0. A null text counts as empty. A block is a line of the text.
+    template, else 0. A null text counts as empty.
+    ``telling`` has words of every template, without which it doesn't match.
     """
     scratch = Scratch(docs.sparkSession)
-    sets = {label: set(re.findall(WORD, text.lower())) for label, text in templates.items()}
-    known = sorted(set().union(*sets.values()))
+    known = sorted(set().union(*(re.findall(WORD, text.lower()) for text in templates.values())))
     text = F.lower(F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit(KELVIN), F.lit("é")))
-    lines = docs.select("doc_id", text.alias("text")).withColumn("lines", F.transform(F.split("text", "\n"), _words))
+    texts = docs.select("doc_id", text.alias("text")).withColumn("words", _words(F.col("text")))
+
+    # Every stretch that can match lies within one of the overlapping blocks. Blocks without a first telling word can't match.
+    step = max(_span(t, threshold) for t in templates.values())
+    first = _literal(sorted({telling[label].split()[0] for label in templates}))
+    blocks = F.transform(F.sequence(F.lit(0), F.size("words"), F.lit(step)), lambda i: F.struct(i.alias("start"), F.slice("words", i + 1, F.lit(2 * step)).alias("words")))
+    blocks = F.when(F.arrays_overlap("words", first), F.filter(blocks, lambda b: F.arrays_overlap(b["words"], first)))
 
     places = []
     for label, phrase in phrases.items():
         may = reduce(Column.__and__, (F.contains(F.col("text"), F.lit(w)) for w in phrase.split()))
         places.append(F.when(may, _places(F.col("words"), phrase.split(), label)))
-    some = reduce(Column.__or__, (reduce(Column.__and__, (F.contains(F.col("text"), F.lit(w)) for w in p.split())) for p in phrases.values()))
-    scanned = lines.withColumn("words", F.when(some, F.flatten("lines"))).select(
+    scanned = texts.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
-        F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + F.size(line)).alias("n_words"),
-        F.flatten(F.array_compact(F.array(*places))).alias("places"),
-        F.filter(F.transform("lines", lambda line: F.array_intersect(line, _literal(known))), lambda line: F.size(line) > 0).alias("blocks"),
+        F.size("words").cast("long").alias("n_words"), F.flatten(F.array_compact(F.array(*places))).alias("places"), blocks.alias("blocks"),
     )
     scanned = scratch.save(scanned, "scanned")
 
-    counts = scanned.select(F.explode(F.flatten("blocks")).alias("word")).groupBy("word").count()
+    counts = scanned.select(F.explode(F.flatten(F.transform("blocks", lambda b: F.array_intersect(b["words"], _literal(known))))).alias("word")).groupBy("word").count()
     often = {r["word"]: r["count"] for r in counts.collect()}  # at most as many as the templates have words
     order = {w: i for i, w in enumerate(sorted(known, key=lambda w: (often.get(w, 0), w)))}
-    found = _matches(scanned.select("row", F.posexplode("blocks").alias("block", "tokens")), sets, order, threshold)
-    by_row = found.groupBy("row").agg(F.collect_set("label").alias("matched"), F.max("share").alias("share"))
+    found = _matches(scanned.select("row", F.inline("blocks")), templates, telling, order, threshold)
+    by_row = found.groupBy("row").agg(F.collect_set(F.struct("label", "at", "share")).alias("hits"))
+    by_row = by_row.select("row", F.array_distinct("hits.label").alias("matched"), F.array_max("hits.share").alias("share"))
 
     at = F.transform("places", lambda p: p["at"])
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))

@@ -134,6 +134,18 @@ def test_licenses(spark, odd_docs, no_docs):
     assert license_scan.licenses(no_docs).count() == 0
 
 
+def license_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.labels for r in license_scan.licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_wrapped_licenses(spark):
+    """Notices are found across line breaks, wherever they stand in a text."""
+    for before in (0, 17, 40):
+        texts = ["word " * before + text.replace(" ", "\n# ") + " word" * 30 for text in license_scan.TEMPLATES.values()]
+        assert all(label in found.split(",") for label, found in zip(license_scan.TEMPLATES, license_labels(spark, texts)))
+
+
 def test_byte_bpe_equals_the_library(odd_docs):
     tokens = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
