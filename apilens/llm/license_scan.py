@@ -129,6 +129,22 @@ def _matches(blocks: DataFrame, templates: dict[str, str], telling: dict[str, st
     return held.where("held >= need").select("row", "label", "at", (F.col("held") / F.col("many")).alias("share"))
 
 
+def _unexplained(hits: Column, templates: dict[str, str], threshold: float) -> Column:
+    """``hits`` (label, at, share) without those that a match of a template with all their template's words and more explains.
+
+    Such a match explains the nearest hit only, so a notice beside it stays.
+    """
+    sets = {label: set(re.findall(WORD, text.lower())) for label, text in templates.items()}
+    for label, words in sets.items():
+        for other in (o for o in sets if words < sets[o]):
+            span = _span(templates[other], threshold)
+            own, larger = F.filter(hits, lambda h: h["label"] == label), F.filter(hits, lambda h: h["label"] == other)
+            far = lambda a, b: F.abs(a["at"] - b["at"])
+            explained = lambda h: F.exists(larger, lambda g: (far(h, g) < span) & ~F.exists(own, lambda o: far(o, g) < far(h, g)))
+            hits = F.filter(hits, lambda h: (h["label"] != label) | ~explained(h))
+    return hits
+
+
 def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, telling: dict[str, str] = TELLING) -> DataFrame:
     """Which licenses the texts of ``docs`` (doc_id, text) name.
 
@@ -165,7 +181,7 @@ def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] =
     often = {r["word"]: r["count"] for r in counts.collect()}  # at most as many as the templates have words
     order = {w: i for i, w in enumerate(sorted(known, key=lambda w: (often.get(w, 0), w)))}
     found = _matches(scanned.select("row", F.inline("blocks")), templates, telling, order, threshold)
-    by_row = found.groupBy("row").agg(F.collect_set(F.struct("label", "at", "share")).alias("hits"))
+    by_row = found.groupBy("row").agg(F.collect_set(F.struct("label", "at", "share")).alias("hits")).withColumn("hits", _unexplained(F.col("hits"), templates, threshold))
     by_row = by_row.select("row", F.array_distinct("hits.label").alias("matched"), F.array_max("hits.share").alias("share"))
 
     at = F.transform("places", lambda p: p["at"])

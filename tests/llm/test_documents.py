@@ -139,6 +139,13 @@ def license_labels(spark, texts):
     return [r.labels for r in license_scan.licenses(docs).orderBy("doc_id").collect()]
 
 
+def test_every_license_of_a_line(spark):
+    """All notices on one line count, but a longer notice isn't taken for the shorter one within it."""
+    apache, agpl, gpl = (license_scan.TEMPLATES[label] for label in ("apache-2.0", "agpl-3.0", "gpl-3.0"))
+    texts = [f"{apache} {license_scan.TEMPLATES['mit-text']}", agpl, f"{agpl} {gpl}", f"{gpl} {agpl}", f"{agpl} This program is free and the work is licensed."]
+    assert license_labels(spark, texts) == ["apache,apache-2.0,mit-text", "agpl-3.0", "agpl-3.0,gpl,gpl-3.0", "agpl-3.0,gpl,gpl-3.0", "agpl-3.0"]
+
+
 def test_wrapped_licenses(spark):
     """Notices are found across line breaks, wherever they stand in a text."""
     for before in (0, 17, 40):
