@@ -46,18 +46,18 @@ TEMPLATES = {
 
 #: The words of each template that a notice can't do without. Matches are placed at the first one.
 TELLING = {
-    "agpl-3.0": "affero",
-    "apache-2.0": "apache",
-    "bsd": "redistribution",
-    "cc-by-4.0": "attribution",
-    "cc-by-nc-4.0": "nc",
-    "cc-by-sa-4.0": "sa",
-    "cc0-1.0": "waived",
-    "gpl-3.0": "general",
-    "isc": "fee",
+    "agpl-3.0": "affero 3",
+    "apache-2.0": "apache 2",
+    "bsd": "redistribution binary",
+    "cc-by-4.0": "attribution creative commons 4",
+    "cc-by-nc-4.0": "nc cc by 4",
+    "cc-by-sa-4.0": "sa cc by 4",
+    "cc0-1.0": "waived copyright",
+    "gpl-3.0": "general gnu public 3",
+    "isc": "fee permission",
     "mit": "mit",
-    "mit-text": "charge",
-    "mpl-2.0": "mozilla",
+    "mit-text": "charge permission free",
+    "mpl-2.0": "mozilla 2",
     "unlicense": "unencumbered",
 }
 

@@ -139,6 +139,13 @@ def license_labels(spark, texts):
     return [r.labels for r in license_scan.licenses(docs).orderBy("doc_id").collect()]
 
 
+def test_licenses_need_their_names(spark):
+    """Notices of other licenses or versions, and words that stand far apart, are no match."""
+    apart = "released " + "word " * 20 + "under " + "word " * 20 + "the mit " + "word " * 20 + "license"
+    texts = ["Released under the Apache License", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 3.0.", apart, "Released under the MIT License."]
+    assert license_labels(spark, texts) == ["apache", "cc-by", "cc-by", "", "mit"]
+
+
 def test_every_license_of_a_line(spark):
     """All notices on one line count, but a longer notice isn't taken for the shorter one within it."""
     apache, agpl, gpl = (license_scan.TEMPLATES[label] for label in ("apache-2.0", "agpl-3.0", "gpl-3.0"))
