@@ -8,6 +8,8 @@ likeliest labelling of the whole page tells the article from what surrounds it.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -28,8 +30,15 @@ BLOCKS = frozenset(
 )
 #: Elements whose content is never text of the page.
 SILENT = frozenset("head script style noscript template iframe object svg canvas audio video math".split())
-#: Elements that an opening tag of the same kind closes.
-SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements inside a list item whose content is never the next item of the list around them.
+APART = "td th article section aside nav main header footer"
+#: Elements that an opening tag closes with all that is open inside them, unless one of the second set is open inside them too.
+CLOSES = {
+    "li": ("li", f"ul ol menu dir {APART}"), "dt": ("dt dd", f"dl {APART}"), "dd": ("dt dd", f"dl {APART}"), "option": ("option", "select"), "optgroup": ("option optgroup", "select"),
+    "td": ("td th", "table"), "th": ("td th", "table"), "tr": ("tr td th caption", "table"),
+    "thead": ("thead tbody tfoot tr caption", "table"), "tbody": ("thead tbody tfoot tr caption", "table"), "tfoot": ("thead tbody tfoot tr caption", "table"),
+}
+CLOSES = {tag: (closed.split(), within.split()) for tag, (closed, within) in CLOSES.items()}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 #: Tags above a block that tell something about it.
@@ -56,6 +65,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, frozenset[str], int]] = []
         self.above: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements in ``above``, by tag
         self.text: list[str] = []
         self.silent: str | None = None
         self.linked = self.in_link = 0
@@ -66,6 +76,15 @@ class Blocks(HTMLParser):
             self.found.append((text, self.above[-1][1], self.linked))
         self.text, self.linked = [], 0
 
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags, 0 without one."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def close_from(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.above) > place:
+            self.places[self.above.pop()[0]].pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
             if self.silent == "head" and tag == "body":  # a head that was never closed
@@ -84,9 +103,14 @@ class Blocks(HTMLParser):
         self.in_link = 0
         if tag in VOID:
             return
-        if self.above[-1][0] in SELF_CLOSING.get(tag, ()):
-            self.above.pop()
+        if self.above[-1][0] == tag == "p":
+            self.close_from(len(self.above) - 1)
+        closed, within = CLOSES.get(tag, ((), ()))
+        border = self.last(within)
+        if outermost := min((self.places[t][bisect(self.places[t], border)] for t in closed if self.places[t] and self.places[t][-1] > border), default=0):
+            self.close_from(outermost)
         words = re.findall(r"[a-z]+", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower())
+        self.places[tag].append(len(self.above))
         self.above.append((tag, self.above[-1][1] | {tag} | {HINT_OF[w] for w in words if w in HINT_OF}))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -103,10 +127,8 @@ class Blocks(HTMLParser):
         if tag not in BLOCKS:
             return
         self.end_block()
-        for i in range(len(self.above) - 1, max(0, len(self.above) - 64), -1):
-            if self.above[i][0] == tag:
-                del self.above[i:]
-                break
+        if place := self.last([tag]):
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
         if not self.silent:

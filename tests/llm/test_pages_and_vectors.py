@@ -31,6 +31,18 @@ def test_unseen_layouts():
     assert sum(text == "\n\n".join(main) for text, (_, main) in zip(found, pages)) >= 170
 
 
+@pytest.mark.parametrize("many", [3, 500])
+def test_long_lists_and_tables_end(many):
+    """Elements without end tags don't keep what is around them open, however many there are."""
+    menu = "<nav><ul>" + "<li><p>Item<ul><li>Inner</ul>" * many + "</ul></nav>"
+    table = "<table>" + "<tr><td><p>Cell<td>Next" * many + "</table>"
+    found = page_text.blocks(f"<body>{menu}<article><p>Text{table}<p>More</article><footer>End</footer>" + "<div>" * many + "Deep" + "</div>" * many + "<p>Last")
+    above = {text: tags for text, tags, _ in found}
+    assert "nav" in above["Inner"] and "li" in above["Inner"] and "table" in above["Next"]
+    assert not above["Text"] & {"nav", "ul", "li"} and "article" in above["More"] and not above["More"] & {"table", "td"}
+    assert not above["End"] & {"article", "nav", "table"} and above["Last"] == {"body", "p"}
+
+
 def test_archives(spark):
     long, longer = "<p>" + "a" * 1500, "é" * 700
     rows = [(1, "http://a/1", long), (2, "http://a/2\r\nx: y", long), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", longer)]
