@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apilens.llm import byte_bpe, embedding_dedup, exact_dedup, license_scan, line_quality, packing, page_archive, page_text, sharding, simhash
+from apilens.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, license_scan, line_quality, packing, page_archive, page_text, ranked_search, sharding, simhash, token_alignment
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,19 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences."""
     return packing.packed(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how often their ids meet."""
+    return token_alignment.alignments(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model trained on part of those whose language is known."""
+    docs = table(spark, folder, "documents")
+    return language_id.languages(docs, language_id.train_on(docs))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The best matching documents of every benchmark item."""
+    return ranked_search.ranked(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
