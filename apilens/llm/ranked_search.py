@@ -88,9 +88,9 @@ def grow(starts: np.ndarray, terms: np.ndarray, values: np.ndarray, width: int,
         base = np.bincount(np.arange(width) % SETS, centre.astype(np.float64) ** 2, SETS)
         apart, radius = np.zeros(len(rows)), np.zeros(SETS)
         own, edges = value * (value - 2 * centre[term]), np.concatenate([begins, [len(at)]])
-        for i in range(0, len(rows), 1000):
+        for i in range(0, len(rows), 200):
             # Squared distances by set of terms: those of the centre alone, changed where a row has a term.
-            j = min(i + 1000, len(rows))
+            j = min(i + 200, len(rows))
             part = slice(edges[i], edges[j])
             cell = (row[part] - i) * SETS + term[part] % SETS
             far, size = (np.bincount(cell, x[part], (j - i) * SETS).reshape(-1, SETS) for x in (own, value * value))
@@ -209,7 +209,7 @@ def _found(docs: DataFrame, items: list[tuple[int, list[bytes]]], top: int, chun
     return counted.where(F.size("terms") > 0).mapInArrow(find, "item_id long, doc_id long, score long")
 
 
-def ranked(docs: DataFrame, items: DataFrame, top: int = 50, block: int = 1000, chunk: int = 8192) -> DataFrame:
+def ranked(docs: DataFrame, items: DataFrame, top: int = 50, block: int = 1000, chunk: int = 4096) -> DataFrame:
     """The ``top`` documents of ``docs`` (doc_id, text) for each item of ``items`` (item_id, text), by score.
 
     One row per item and document with a score above 0: item_id, rank (from 1), doc_id
