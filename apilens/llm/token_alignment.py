@@ -28,20 +28,13 @@ from pyspark.sql import functions as F
 
 from apilens.llm.scratch import Scratch
 from apilens.llm.sparse import Rows, product_sizes, row_products
-from apilens.llm.tokens import tokenizer_file
+from apilens.llm.tokens import byte_of_character, tokenizer_file
 
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"
 
 
-def byte_of_character() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    moved = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(moved)}
-
-
 class ByteTokens:
     """A byte-level BPE tokenizer from its JSON definition. Ids are in the order of the merges."""
 
