@@ -51,3 +51,42 @@ SELECT first_hour, last_hour, requests, failures, (
   WHERE status >= 500 AND l.created_at >= first_hour AND l.created_at < last_hour + INTERVAL 1 HOUR
 ) AS clients FROM totals"""
 )
+
+CLIENT_VISITS = (
+    _REQUESTS
+    + """, marked AS (
+  SELECT hashed_ip, created_at, log_id,
+    coalesce(created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE, true) AS opens
+  FROM requests WHERE hashed_ip IS NOT NULL AND created_at IS NOT NULL
+  WINDOW w AS (PARTITION BY hashed_ip ORDER BY created_at, log_id)
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY hashed_ip ORDER BY created_at, log_id) AS visit FROM marked
+)
+SELECT hashed_ip, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS requests
+FROM numbered GROUP BY hashed_ip, visit"""
+)
+
+DATA_AGE_AT_REQUEST = (
+    _REQUESTS
+    + """, imports AS (
+  SELECT DISTINCT finished_at FROM tasks WHERE started_at IS NOT NULL AND finished_at IS NOT NULL
+), aged AS (
+  SELECT r.created_at, date_diff('microsecond', i.finished_at, r.created_at) / 1e6 AS age
+  FROM requests r ASOF LEFT JOIN imports i ON r.created_at >= i.finished_at
+  WHERE r.created_at IS NOT NULL
+)
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS requests, avg(age) AS avg_age_s, max(age) AS max_age_s
+FROM aged GROUP BY 1"""
+)
+
+REQUESTS_DURING_IMPORTS = (
+    _REQUESTS
+    + """, marked AS (
+  SELECT r.*, EXISTS (
+    SELECT 1 FROM tasks t WHERE t.started_at <= r.created_at AND r.created_at < t.finished_at
+  ) AS during_import
+  FROM requests r WHERE ratelimit_limit >= 0 AND created_at IS NOT NULL
+)
+SELECT CAST(hour(created_at) AS INTEGER) AS hour_of_day, during_import, count(*) AS requests, avg(process_time) AS avg_ms
+FROM marked GROUP BY 1, 2"""
+)

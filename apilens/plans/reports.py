@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apilens.operators import approx, checks, jobs, traffic, usage
+from apilens.operators import approx, checks, imports, jobs, traffic, usage, visits
 from apilens.sources.tables import Tables
 
 
@@ -283,3 +283,17 @@ def client_retention(spark, root):
 
 def service_incidents(spark, root):
     return usage.service_incidents(_logs(spark, root))
+
+
+def client_visits(spark, root):
+    return visits.client_visits(_logs(spark, root))
+
+
+# ---- requests and import runs
+
+def data_age_at_request(spark, root):
+    return imports.data_age_at_request(_logs(spark, root), _tasks(spark, root))
+
+
+def requests_during_imports(spark, root):
+    return imports.requests_during_imports(_logs(spark, root), _tasks(spark, root))
