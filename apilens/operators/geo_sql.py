@@ -101,3 +101,16 @@ FROM geo_data g JOIN ({SITE_SESSIONS}) s ON s.city = g.city
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude <> 0 OR longitude <> 0)
 GROUP BY ALL
 """
+
+# Places as points in space: the angle between them comes from the length of the chord.
+NEARBY_DUPLICATE_CITIES = """
+WITH placed AS (
+  SELECT city, radians(latitude) AS lat, radians(longitude) AS lon FROM geo_data
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+), points AS (SELECT city, cos(lat) * cos(lon) AS x, cos(lat) * sin(lon) AS y, sin(lat) AS z FROM placed),
+pairs AS (
+  SELECT a.city AS city, b.city AS other_city,
+    2 * 6371 * asin(least(1, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2) / 2)) AS distance_km
+  FROM points a JOIN points b ON a.city < b.city
+)
+SELECT * FROM pairs WHERE distance_km <= 2"""

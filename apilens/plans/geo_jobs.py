@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apilens.operators import geo
+from apilens.operators import city_pairs, geo
 from apilens.sinks.dimension import GeoDimension
 from apilens.sources.tables import Tables
 
@@ -162,6 +162,14 @@ def visitor_map(spark, root):
     return geo.visitor_map(t.sessions(), t.websites(), t.geo_data())
 
 
+def nearby_duplicate_cities(spark, root):
+    return city_pairs.nearby_duplicate_cities(Tables(spark, root).geo_data())
+
+
+def misspelled_cities(spark, root):
+    return city_pairs.misspelled_cities(missing_cities(spark, root), Tables(spark, root).geo_data())
+
+
 def repair_geo_into(
     store: GeoDimension,
     repaired: GeoDimension,
