@@ -27,8 +27,10 @@ from apilens.llm.simhash import joined_nodes
 
 #: A leaf with more vectors is compared in blocks of about this size, pair by pair of blocks.
 BLOCK = 1024
-#: So many sampled vectors are compared with each other to find groups that are larger than a leaf.
-PROBES = 10_000
+#: A node gets splits of its own only from so many sampled vectors, else those of its whole level.
+LEAST = 64
+#: A group with so many vectors in the sample is taken out first. One with fewer can't sway the median of a node.
+SEEN = 8
 
 
 @dataclass
@@ -56,7 +58,7 @@ class Forest:
         return np.concatenate(rows), np.concatenate(leaves)
 
 
-def grow(sample: np.ndarray, levels: int, trees: int, spill: float, seed: int = 0, least: int = 64) -> Forest:
+def grow(sample: np.ndarray, levels: int, trees: int, spill: float, seed: int = 0, least: int = LEAST) -> Forest:
     """A forest with medians and spill bounds (``spill`` of a node's vectors on each side) from a sample of unit vectors."""
     random = np.random.default_rng(seed)
     directions = random.standard_normal((trees, levels, sample.shape[1]))
@@ -108,6 +110,7 @@ def _met_before(a: np.ndarray, b: np.ndarray, before: pa.ListArray) -> np.ndarra
 
 def centres(sample: np.ndarray, least: float, many: int) -> np.ndarray:
     """Centres of the balls that hold at least ``many`` of the unit vectors in ``sample``, the fullest first."""
+    sample = sample.astype(np.float32)  # centres needn't be exact, as vectors are placed by their own cosines
 
     def near(others: np.ndarray) -> np.ndarray:
         parts = [(sample[i : i + 1000] @ others.T >= least).sum(axis=1) for i in range(0, len(sample), 1000)]
@@ -268,15 +271,13 @@ def near_vectors(rows: DataFrame, least: float = 0.9, trees: int = 8, leaf: int
         same = points.where(F.size("embedding") == width).select("node", "copies", "embedding")
         drawn = same.orderBy(F.xxhash64("embedding")).limit(sample).select("embedding").toArrow()["embedding"].combine_chunks()
         drawn = _unit(drawn)
-        probes = drawn[:PROBES]
-        balls = centres(probes, least, max(8, int(leaf * len(probes) / count)))
+        balls = centres(drawn, least, max(SEEN, int(leaf * len(drawn) / count)))
         if len(balls):
             links = _ball_links(same, balls, least, scratch, f"balls-{width}")
             found = links if found is None else found.unionByName(links)
             apart = _homes(drawn, balls, least)[0] == len(balls)
-            same, count, drawn = _outside(same, balls, least), count * apart.mean(), drawn[apart]
-        if not len(drawn):  # too few are left for splits
-            drawn = probes[:1]
+            # One vector stays in any case, for the splits need some.
+            same, count, drawn = _outside(same, balls, least), count * apart.mean(), drawn[apart] if apart.any() else drawn[:1]
         levels = np.log(max(count, 1) / leaf) / -np.log(0.5 + spill)  # each side of a split gets its spill too
         forest = grow(drawn, max(0, int(np.ceil(levels))), trees, spill)
         links = _links(same, forest, least, scratch, f"large-leaves-{width}")

@@ -27,17 +27,30 @@ PHRASES = {
     "mit": "mit license",
 }
 
-#: Labels and the sentence that usually gives notice of the license.
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+_GNU = "redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+
+#: The sentences that usually give notice of a license. What follows a slash in a name tells notices with the same label apart.
 TEMPLATES = {
     "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "agpl-3.0/file": _GNU.format("Affero General Public License", 3),
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-4.0": _CC.format("Attribution"),
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "cc-by-nc-4.0/long": _CC.format("Attribution-NonCommercial"),
+    "cc-by-nc-nd-4.0": _CC.format("Attribution-NonCommercial-NoDerivatives"),
+    "cc-by-nc-sa-4.0": _CC.format("Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd-4.0": _CC.format("Attribution-NoDerivatives"),
     "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
+    "cc-by-sa-4.0/long": _CC.format("Attribution-ShareAlike"),
     "cc0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    "gpl-2.0/file": _GNU.format("General Public License", 2),
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl-3.0/file": _GNU.format("General Public License", 3),
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "lgpl-3.0/file": _GNU.format("Lesser General Public License", 3),
     "mit": "Released under the MIT License.",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -46,21 +59,38 @@ TEMPLATES = {
 
 #: The words of each template that a notice can't do without. Matches are placed at the first one.
 TELLING = {
-    "agpl-3.0": "affero 3",
+    "agpl-3.0": "affero gnu 3",
+    "agpl-3.0/file": "affero gnu 3",
     "apache-2.0": "apache 2",
     "bsd": "redistribution binary",
     "cc-by-4.0": "attribution creative commons 4",
     "cc-by-nc-4.0": "nc cc by 4",
+    "cc-by-nc-4.0/long": "noncommercial attribution commons 4",
+    "cc-by-nc-nd-4.0": "noderivatives noncommercial attribution commons 4",
+    "cc-by-nc-sa-4.0": "sharealike noncommercial attribution commons 4",
+    "cc-by-nd-4.0": "noderivatives attribution commons 4",
     "cc-by-sa-4.0": "sa cc by 4",
+    "cc-by-sa-4.0/long": "sharealike attribution commons 4",
     "cc0-1.0": "waived copyright",
+    "gpl-2.0/file": "general gnu public 2",
     "gpl-3.0": "general gnu public 3",
+    "gpl-3.0/file": "general gnu public 3",
     "isc": "fee permission",
+    "lgpl-3.0": "lesser gnu 3",
+    "lgpl-3.0/file": "lesser gnu 3",
     "mit": "mit",
     "mit-text": "charge permission free",
     "mpl-2.0": "mozilla 2",
     "unlicense": "unencumbered",
 }
 
+#: A notice with the first word names another license where one of the others stands among its words.
+RIVALS = {
+    "gnu": "affero lesser library",
+    "commons": "noncommercial noderivatives noderivs sharealike",
+    "cc": "nc nd sa",
+}
+
 #: A word: lower-case letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The one character beyond ASCII whose lower case is an ASCII letter (k).
@@ -90,12 +120,19 @@ def _span(template: str, threshold: float) -> int:
     return math.ceil(len(re.findall(WORD, template.lower())) / threshold - 1e-9)
 
 
+def rivals(telling: str) -> list[str]:
+    """The words that must not stand in a notice with these telling words."""
+    own = telling.split()
+    return sorted({word for name in own for word in RIVALS.get(name, "").split()} - set(own))
+
+
 def _most_held() -> Column:
-    """For each word of ``words`` that is the template's first telling one: its number, and the most template words in a stretch around it that has all telling ones."""
+    """For each word of ``words`` that is the template's first telling one: its number, and the most template words in a stretch around it that has all telling ones and no rival."""
 
     def held(i: Column) -> Column:
         stretch = F.slice("words", i + 1, F.col("span"))
-        return F.when(F.size(F.array_intersect("telling", stretch)) == F.size("telling"), F.size(F.array_intersect("template", stretch)))
+        named = (F.size(F.array_intersect("telling", stretch)) == F.size("telling")) & ~F.arrays_overlap("rivals", stretch)
+        return F.when(named, F.size(F.array_intersect("template", stretch)))
 
     def around(word: Column, i: Column) -> Column:
         starts = F.sequence(F.greatest(F.lit(0), i - F.col("span") + 1), i)
@@ -116,7 +153,7 @@ def _matches(blocks: DataFrame, templates: dict[str, str], telling: dict[str, st
         for place, word in enumerate(words[: len(words) - need + 1]):
             heads.append(F.struct(
                 F.lit(order[word]).alias("rank"), F.lit(place).alias("place"), F.lit(need).alias("need"), F.lit(label).alias("label"), _literal(words).alias("template"),
-                _literal(telling[label].split()).alias("telling"), F.lit(_span(text, threshold)).alias("span"),
+                _literal(telling[label].split()).alias("telling"), _literal(rivals(telling[label])).cast("array<string>").alias("rivals"), F.lit(_span(text, threshold)).alias("span"),
             ))
     index = blocks.sparkSession.range(1).select(F.inline(F.array(*heads)))
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
@@ -129,22 +166,6 @@ def _matches(blocks: DataFrame, templates: dict[str, str], telling: dict[str, st
     return held.where("held >= need").select("row", "label", "at", (F.col("held") / F.col("many")).alias("share"))
 
 
-def _unexplained(hits: Column, templates: dict[str, str], threshold: float) -> Column:
-    """``hits`` (label, at, share) without those that a match of a template with all their template's words and more explains.
-
-    Such a match explains the nearest hit only, so a notice beside it stays.
-    """
-    sets = {label: set(re.findall(WORD, text.lower())) for label, text in templates.items()}
-    for label, words in sets.items():
-        for other in (o for o in sets if words < sets[o]):
-            span = _span(templates[other], threshold)
-            own, larger = F.filter(hits, lambda h: h["label"] == label), F.filter(hits, lambda h: h["label"] == other)
-            far = lambda a, b: F.abs(a["at"] - b["at"])
-            explained = lambda h: F.exists(larger, lambda g: (far(h, g) < span) & ~F.exists(own, lambda o: far(o, g) < far(h, g)))
-            hits = F.filter(hits, lambda h: (h["label"] != label) | ~explained(h))
-    return hits
-
-
 def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, telling: dict[str, str] = TELLING) -> DataFrame:
     """Which licenses the texts of ``docs`` (doc_id, text) name.
 
@@ -154,7 +175,8 @@ def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] =
     ``templates`` too; both distinct, sorted, joined by commas, empty if none) and
     score: 1 if a phrase stands in the text, else the largest share of a matching
     template, else 0. A null text counts as empty.
-    ``telling`` has words of every template, without which it doesn't match.
+    ``telling`` has words of every template, without which it doesn't match; nor does it
+    where words stand among them that name a related license.
     """
     scratch = Scratch(docs.sparkSession)
     known = sorted(set().union(*(re.findall(WORD, text.lower()) for text in templates.values())))
@@ -181,8 +203,7 @@ def licenses(docs: DataFrame, threshold: float = 0.8, phrases: dict[str, str] =
     often = {r["word"]: r["count"] for r in counts.collect()}  # at most as many as the templates have words
     order = {w: i for i, w in enumerate(sorted(known, key=lambda w: (often.get(w, 0), w)))}
     found = _matches(scanned.select("row", F.inline("blocks")), templates, telling, order, threshold)
-    by_row = found.groupBy("row").agg(F.collect_set(F.struct("label", "at", "share")).alias("hits")).withColumn("hits", _unexplained(F.col("hits"), templates, threshold))
-    by_row = by_row.select("row", F.array_distinct("hits.label").alias("matched"), F.array_max("hits.share").alias("share"))
+    by_row = found.groupBy("row").agg(F.collect_set(F.substring_index("label", "/", 1)).alias("matched"), F.max("share").alias("share"))
 
     at = F.transform("places", lambda p: p["at"])
     base = F.array_distinct(F.transform("places", lambda p: p["label"]))

@@ -157,7 +157,50 @@ def test_wrapped_licenses(spark):
     """Notices are found across line breaks, wherever they stand in a text."""
     for before in (0, 17, 40):
         texts = ["word " * before + text.replace(" ", "\n# ") + " word" * 30 for text in license_scan.TEMPLATES.values()]
-        assert all(label in found.split(",") for label, found in zip(license_scan.TEMPLATES, license_labels(spark, texts)))
+        assert all(label.split("/")[0] in found.split(",") for label, found in zip(license_scan.TEMPLATES, license_labels(spark, texts)))
+
+
+def test_related_licenses_are_told_apart(spark):
+    notice = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    file_notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        notice.format("NonCommercial"): "cc-by-nc-4.0", notice.format("NoDerivatives"): "cc-by-nd-4.0", notice.format("ShareAlike"): "cc-by-sa-4.0",
+        notice.format("NonCommercial-ShareAlike"): "cc-by-nc-sa-4.0", notice.format("NonCommercial-NoDerivatives"): "cc-by-nc-nd-4.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        file_notice.format(3): "gpl,gpl-3.0", file_notice.format(2): "gpl,gpl-2.0",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by",
+    }
+    assert license_labels(spark, list(cases)) == list(cases.values())
+
+
+def test_templates_equal_a_search_of_every_stretch(spark):
+    """Made-up texts of words from the templates, some kept in order and some not."""
+    pick, templates = random.Random(4), {k: re.findall(license_scan.WORD, t.lower()) for k, t in license_scan.TEMPLATES.items()}
+    texts = []
+    for _ in range(120):
+        words = []
+        for name in pick.sample(sorted(templates), 3):
+            part = [w for w in templates[name] if pick.random() > 0.12]
+            if pick.random() < 0.3:
+                pick.shuffle(part)
+            words += part + ["word"] * pick.randint(0, 12)
+        texts.append(" ".join(words))
+    expected = []
+    for text in texts:
+        words, labels = text.split(), set()
+        for name, template in templates.items():
+            own, telling, span = set(template), set(license_scan.TELLING[name].split()), -(-len(template) * 5 // 4)
+            for i in range(len(words)):
+                stretch = set(words[i : i + span])
+                if telling <= stretch and 5 * len(own & stretch) >= 4 * len(own) and not stretch & set(license_scan.rivals(license_scan.TELLING[name])):
+                    labels.add(name.split("/")[0])
+        places = " ".join(words)
+        labels |= {label for label, phrase in license_scan.PHRASES.items() if f" {phrase} " in f" {places} "}
+        expected.append(",".join(sorted(labels)))
+    assert license_labels(spark, texts) == expected
 
 
 def test_byte_bpe_equals_the_library(odd_docs):
