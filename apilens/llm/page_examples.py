@@ -23,7 +23,7 @@ ARTICLES = [
     '<table><tr><td>{}</td></tr></table>',
     "<div>{}</div>",
 ]
-#: What stands before an article. {s} is a sentence, {n} a list of links, {w} a word or two.
+#: What stands before an article. {s} is a sentence, {n} a list of links, {w} a word or two, {t} a time.
 BEFORE = [
     "<nav><ul>{n}</ul></nav>",
     '<div class="menu"><ul>{n}</ul></div>',
@@ -53,6 +53,11 @@ AFTER = [
     "<form><p>{s}</p><label>{w}</label><select><option>{w}</option><option>{w}</option></select><textarea></textarea></form>",
     '<div class="share"><a href="#">{w}</a><a href="#">{w}</a></div>',
     '<div class="promo banner"><p>{s}</p></div>',
+    # Comments that no class name tells apart: a name, a time and some words, again and again.
+    "<h2>{w}</h2>" + '<div class="item"><b>{w}</b> <span>{t}</span><p>{s} {s}</p></div>' * 3,
+    "<section><h3>{w}</h3>" + "<div><div>{w}</div><div>{t}</div><div>{s}</div></div>" * 4 + "</section>",
+    "<ol>" + "<li><p>{w}, {t}</p><p>{s}</p></li>" * 3 + "</ol>",
+    '<div class="box">' + '<article><header>{w} {t}</header><p>{s} {s}</p></article>' * 2 + "</div>",
 ]
 #: What may interrupt an article.
 WITHIN = ['<div class="ad">{s}</div>', '<aside><p>{s}</p></aside>', '<div class="share"><a href="#">{w}</a></div>', '<div class="related"><a href="#">{s}</a></div>']
@@ -85,10 +90,14 @@ class _Writer:
             return text.replace(" ", self.random.choice(["*** ", " | ", "&&& ", " "]))
         return self.words() if form < 0.3 else text
 
+    def time(self) -> str:
+        number = self.random.randint(1, 28)
+        return self.random.choice([f"{number}/7/2023", f"{number} hours ago", f"vor {number} Tagen", f"il y a {number} h", f"2024-03-{number:02}", f"{number % 24}:{number + 20}"])
+
     def fill(self, layout: str) -> str:
-        while (at := min((i for m in ("{s}", "{n}", "{w}") if (i := layout.find(m)) >= 0), default=-1)) >= 0:
+        while (at := min((i for m in ("{s}", "{n}", "{w}", "{t}") if (i := layout.find(m)) >= 0), default=-1)) >= 0:
             links = "".join(f'<li><a href="/{self.word()}">{self.words()}</a></li>' for _ in range(self.random.randint(2, 7)))
-            layout = layout[:at] + {"s": self.sentence(), "n": links, "w": self.words()}[layout[at + 1]] + layout[at + 3 :]
+            layout = layout[:at] + {"s": self.sentence(), "n": links, "w": self.words(), "t": self.time()}[layout[at + 1]] + layout[at + 3 :]
         return layout
 
 
@@ -96,7 +105,12 @@ def labelled_pages(count: int = 400, seed: int = 0) -> Iterator[tuple[str, list[
     """``count`` pages, each with the blocks of its article in order."""
     write = _Writer(seed)
     random = write.random
-    for _ in range(count):
+    for number in range(count):
+        if number % 12 == 0:  # a bare page: text and little or no markup
+            main = [write.paragraph() for _ in range(random.choice([1, 1, 1, 2, 3]))]
+            form = random.choice(["<p>{}</p>", "<p>{}", "<div>{}</div>", "<html><body><p>{}</p></body></html>"])
+            yield "".join(form.format(escape(text)) for text in main), [" ".join(text.split()) for text in main]
+            continue
         main = [write.words() if random.random() < 0.7 else write.paragraph()[:60].strip()]
         parts = [f"<h1>{escape(main[0])}</h1>"]
         for _ in range(random.choice([1, 1, 2, 4, 8])):
@@ -106,6 +120,11 @@ def labelled_pages(count: int = 400, seed: int = 0) -> Iterator[tuple[str, list[
                 parts.append("<ul>" + "".join(f"<li>{escape(x)}</li>" for x in items) + "</ul>")
                 main += items
                 continue
+            if form < 0.12:
+                head = write.words()
+                parts.append(f"<section><h2>{escape(head)}</h2><p>{escape(text)}</p></section>")
+                main += [head, " ".join(text.split())]
+                continue
             if form < 0.16:
                 text = write.words()
                 parts.append(f"<h2>{escape(text)}</h2>")

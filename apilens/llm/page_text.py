@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -29,7 +29,7 @@ BLOCKS = frozenset(
     "td textarea tfoot th thead tr ul".split()
 )
 #: Elements whose content is never text of the page.
-SILENT = frozenset("head script style noscript template iframe object svg canvas audio video math".split())
+SILENT = frozenset("title script style noscript template iframe object svg canvas audio video math".split())
 #: Elements inside a list item whose content is never the next item of the list around them.
 APART = "td th article section aside nav main header footer"
 #: Elements that an opening tag closes with all that is open inside them, unless one of the second set is open inside them too.
@@ -48,14 +48,18 @@ HINTS = {
     "menu": "nav navigation menu navbar breadcrumb breadcrumbs pagination pager toc tabs toolbar",
     "advert": "ad ads advert advertisement adsense sponsor sponsored promo promotion banner teaser",
     "side": "sidebar side aside widget widgets related recommended popular trending complementary more",
-    "comment": "comment comments commentlist reply replies respond disqus discussion reader feedback",
+    "comment": "comment comments commentlist reply replies respond response responses disqus discussion reader readers feedback guestbook thread",
     "notice": "cookie cookies consent notice alert gdpr popup modal overlay newsletter subscribe signup paywall",
     "share": "share sharing social follow tags meta byline author",
     "edge": "footer header masthead copyright legal contentinfo colophon bottom top",
     "content": "article content post entry story body text main maincontent page",
 }
 HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
-FEATURES = {name: i for i, name in enumerate(["one", *TAGS, *HINTS, "length", "short", "linked", "some_link", "stop", "rights", "commas", "first"])}
+#: Elements that hold single blocks; others that are repeated side by side hold records, such as comments.
+SINGLE = frozenset("p h1 h2 h3 h4 h5 h6 td th dt option label legend caption".split())
+#: A time of day, a year, or how long ago something was.
+TIME = re.compile(r"\b\d{1,2}[:h]\d{2}\b|\b(?:19|20)\d\d\b|\bago\b|\b(?:vor|hace|il y a) \d", re.IGNORECASE)
+FEATURES = {name: i for i, name in enumerate(["one", *TAGS, *HINTS, "record", "dated_record", "length", "short", "linked", "some_link", "stop", "rights", "commas", "first"])}
 
 
 class Blocks(HTMLParser):
@@ -68,12 +72,31 @@ class Blocks(HTMLParser):
         self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements in ``above``, by tag
         self.text: list[str] = []
         self.silent: str | None = None
+        self.depth = 0  # of elements like the silent one, opened inside it
+        self.ends: dict[str, tuple[int, int]] = {}  # line and column of the last end tag of each silent element
         self.linked = self.in_link = 0
+        self.records: list[tuple[int, str, str]] = [(0, "", "")]  # parent, tag and class of each element that may be one of several alike
+        self.inside: list[int] = [0]  # for each open element in ``above``, the innermost of these records
+        self.record_of: list[int] = []  # and for each block found
+
+    def feed(self, data: str) -> None:
+        small = data.lower() if len(data.lower()) == len(data) else data
+        for tag in SILENT - {"script", "style"}:
+            at = small.rfind(f"</{tag}")
+            self.ends[tag] = (small.count("\n", 0, at) + 1, at - small.rfind("\n", 0, at) - 1) if at >= 0 else (0, 0)
+        super().feed(data)
+
+    def is_silent(self) -> bool:
+        """Whether this place is in an element without text of the page. Only a script or style that is never closed goes on to the end."""
+        if self.silent in self.ends and self.getpos() > self.ends[self.silent]:
+            self.silent = None
+        return self.silent is not None
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             self.found.append((text, self.above[-1][1], self.linked))
+            self.record_of.append(self.inside[-1])
         self.text, self.linked = [], 0
 
     def last(self, tags: Iterable[str]) -> int:
@@ -84,15 +107,14 @@ class Blocks(HTMLParser):
         """Close the element at ``place`` and all inside it."""
         while len(self.above) > place:
             self.places[self.above.pop()[0]].pop()
+            self.inside.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
-            if self.silent == "head" and tag == "body":  # a head that was never closed
-                self.silent = None
-            else:
-                return
+        if self.is_silent():
+            self.depth += tag == self.silent
+            return
         if tag in SILENT:
-            self.silent = tag
+            self.silent, self.depth = tag, 0
         elif tag == "a":
             self.in_link = 1
         elif tag == "br":
@@ -112,15 +134,20 @@ class Blocks(HTMLParser):
         words = re.findall(r"[a-z]+", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower())
         self.places[tag].append(len(self.above))
         self.above.append((tag, self.above[-1][1] | {tag} | {HINT_OF[w] for w in words if w in HINT_OF}))
+        self.inside.append(self.inside[-1] if tag in SINGLE else len(self.records))
+        if tag not in SINGLE:
+            self.records.append((self.inside[-2], tag, " ".join(v for k, v in attrs if k == "class" and v)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in SILENT:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
+        if self.is_silent():
             if tag == self.silent:
-                self.silent = None
+                self.depth -= 1
+                if self.depth < 0:
+                    self.silent = None
             return
         if tag == "a":
             self.in_link = 0
@@ -131,18 +158,41 @@ class Blocks(HTMLParser):
             self.close_from(place)
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if not self.is_silent():
             self.text.append(data)
             self.linked += self.in_link * len(data)
 
 
+def record_marks(records: list[tuple[int, str, str]], record_of: list[int], texts: list[str]) -> list[set[str]]:
+    """For each block: whether it is in one of several like elements side by side that hold some blocks each, and whether a time stands there too."""
+
+    def around(record: int) -> Iterator[int]:
+        for _ in range(4):
+            if not record:
+                return
+            yield record
+            record = records[record][0]
+
+    alike, held, dated = Counter(records), Counter(), set()
+    for own, text in zip(record_of, texts):
+        held.update(around(own))
+        if len(text) < 60 and TIME.search(text):
+            dated.update(around(own))
+    marks = []
+    for own in record_of:
+        within = [r for r in around(own) if alike[records[r]] > 1 and held[r] > 1]
+        marks.append(({"record"} if within else set()) | ({"dated_record"} if dated.intersection(within) else set()))
+    return marks
+
+
 def blocks(html: str | None) -> list[tuple[str, frozenset[str], int]]:
     """The leaf blocks of a page in order. A null page has none."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.found
+    marks = record_marks(parser.records, parser.record_of, [text for text, _, _ in parser.found])
+    return [(text, above | marked, linked) for (text, above, linked), marked in zip(parser.found, marks)]
 
 
 def block_rows(found: list[tuple[str, frozenset[str], int]]) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Web pages, archives and embeddings on small made-up rows."""
 
+import hashlib
 import io
 import random
 
@@ -24,8 +25,42 @@ def test_article_text(spark):
     assert page_text.page_texts(rows.where("false")).count() == 0
 
 
-def test_unseen_layouts():
-    """Articles are found in pages that the model was not trained on."""
+PROSE = [
+    "The council approved the new bridge on Monday, after a long debate.", "It will open next year, the mayor said, if the weather allows it.", "Prices rose by a third.",
+    "Engineers had warned that the old one, built in 1931, would not last.",
+]
+LINKS = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ("Home", "News", "Sport", "Contact"))
+REMARKS = "".join(f"<div class='r'><b>{name}</b> <i>{n} hours ago</i><p>{text}</p></div>" for n, (name, text) in enumerate([("Ann", "Nice idea, I like it."), ("Bob", "Too late, as always."), ("Cid", "Who pays?")], 2))
+#: Made-up page layouts; {} is the article.
+LAYOUTS = [
+    "<head><title>Bridge</title>{}", "<title>Bridge</title><body>{}", "{}", "<body><article>{}</article>" + REMARKS.join(["<div class='responses'>", "</div>"]),
+    f"<body><nav>{LINKS}</nav><main>{{}}</main><div id=discussion-area>{REMARKS}</div><footer>(c) 2024 The Paper</footer>",
+    f"<body><div class=top-bar><ul>{LINKS}</ul></div><div class=columns><div class=left>{{}}</div><div class='right sidebar'><h3>Popular</h3><ul>{LINKS}</ul></div></div>",
+    "<body><noscript>{}", "<body><article><svg><svg><text>a</text></svg><text>b</text></svg>{}</article>",
+    f"<body><header><h2>The Paper</h2></header><section class=post-body>{{}}</section><section><h4>3 remarks</h4>{REMARKS}</section>",
+    f"<body><div role=navigation>{LINKS}</div><div itemprop=articleBody>{{}}</div><form><label>Your mail</label><input><button>Send</button></form>",
+    f"<body><table><tr><td><ul>{LINKS}</ul></td><td>{{}}</td></tr></table>", "<body><div class='gdpr-box'><p>We use cookies, as others do.</p><button>Fine</button></div><div>{}</div>",
+]
+
+
+def test_layouts_written_by_hand():
+    """Layouts that the training pages don't have, with articles of one to four paragraphs."""
+    pages = [(layout.format("".join(f"<p>{p}</p>" for p in PROSE[:n])), "\n\n".join(PROSE[:n])) for layout in LAYOUTS for n in (1, 2, 4)]
+    found = page_text.main_texts([html for html, _ in pages], page_text.default_model())
+    wrong = [html for text, (html, want) in zip(found, pages) if text != want]
+    assert len(wrong) <= 0.05 * len(pages), wrong
+
+
+def test_pages_with_other_columns_repeats_and_long_texts(spark):
+    long = "<p>" + "A long text, with words. " * 40_000
+    rows = [(1, "u", PAGE, "x", 1), (1, "u", PAGE, "x", 1), (2, "u", long, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, payload_digest int")
+    found = {r.page_id: r.n_chars for r in page_text.page_texts(pages).collect()}
+    assert found[2] == 40_000 * 25 - 1 and page_text.page_texts(pages).count() == archived(pages).count() == 3
+
+
+def test_training_like_pages():
+    """Articles are found in further pages of the kind that the model was trained on."""
     pages = list(labelled_pages(200, seed=99))
     found = page_text.main_texts([html for html, _ in pages], page_text.default_model())
     assert sum(text == "\n\n".join(main) for text, (_, main) in zip(found, pages)) >= 170
@@ -47,7 +82,9 @@ def test_archives(spark):
     long, longer = "<p>" + "a" * 1500, "é" * 700
     rows = [(1, "http://a/1", long), (2, "http://a/2\r\nx: y", long), (3, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", longer)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in archived(pages).collect()}
+    rows_found = archived(pages).collect()
+    assert {r.page_id: r.payload_digest for r in rows_found} == {i: hashlib.sha1((html or "").encode()).hexdigest() for i, _, html in rows}
+    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in rows_found}
     assert found == {
         1: (1503, "revisit", 3), 2: (1503, "revisit", 3), 3: (1503, "response", None), 4: (5, "response", None), 5: (5, "response", None),
         6: (0, "response", None), 7: (1400, "response", None),
@@ -117,3 +154,18 @@ def test_large_group_of_near_vectors(spark, monkeypatch, noise):
     own = np.array([found[i].n_links for i in range(len(unit))])
     assert (own <= links).all() and own.sum() >= 0.999 * links.sum()
     assert {found[i].component_id for i in np.nonzero(unit @ unit[0] >= 0.9)[0]} == {0}
+
+
+@pytest.mark.parametrize("sample", [500, 50_000])
+def test_groups_of_few_and_many_leaves(spark, sample):
+    """Links of groups of 2 and 20 leaves are found, also where only a few of their vectors are among those that the splits come from."""
+    rand = np.random.default_rng(2)
+    spread = lambda base, n: base / np.linalg.norm(base) + 0.04 * rand.standard_normal((n, 64))
+    vectors = np.concatenate([rand.standard_normal((6000, 64)), spread(rand.standard_normal(64), 128), spread(rand.standard_normal(64), 1280)])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, node int")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(rows, leaf=64, sample=sample).collect()}
+    own = np.array([found[i] for i in range(len(unit))])
+    assert (own <= links).all()
+    assert all(own[a:b].sum() >= 0.99 * links[a:b].sum() > 0 for a, b in ((6000, 6128), (6128, 7408)))
