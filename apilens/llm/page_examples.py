@@ -27,6 +27,7 @@ ARTICLES = [
 BEFORE = [
     "<nav><ul>{n}</ul></nav>",
     '<div class="menu"><ul>{n}</ul></div>',
+    "<ul>{n}</ul>",
     "<header><p>{w}</p><ul>{n}</ul></header>",
     '<header class="masthead"><div>{w}</div><p>{s}</p></header>',
     '<div id="header"><p>{s}</p></div>',
@@ -101,7 +102,7 @@ class _Writer:
         return layout
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> Iterator[tuple[str, list[str]]]:
+def labelled_pages(count: int = 800, seed: int = 0) -> Iterator[tuple[str, list[str]]]:
     """``count`` pages, each with the blocks of its article in order."""
     write = _Writer(seed)
     random = write.random
@@ -112,7 +113,9 @@ def labelled_pages(count: int = 400, seed: int = 0) -> Iterator[tuple[str, list[
             yield "".join(form.format(escape(text)) for text in main), [" ".join(text.split()) for text in main]
             continue
         main = [write.words() if random.random() < 0.7 else write.paragraph()[:60].strip()]
-        parts = [f"<h1>{escape(main[0])}</h1>"]
+        title, parts = main[0], [f"<h1>{escape(main[0])}</h1>"]
+        if random.random() < 0.3:  # the article has no heading of its own
+            main, parts = [], []
         for _ in range(random.choice([1, 1, 2, 4, 8])):
             text, form = write.paragraph(), random.random()
             if form < 0.08:
@@ -140,4 +143,4 @@ def labelled_pages(count: int = 400, seed: int = 0) -> Iterator[tuple[str, list[
                 parts.append(write.fill(random.choice(WITHIN)))
         before = "".join(map(write.fill, random.sample(BEFORE, random.randint(0, 4))))
         after = "".join(map(write.fill, random.sample(AFTER, random.randint(0, 5))))
-        yield f"<html><head><title>{escape(main[0])}</title></head><body>{before}{random.choice(ARTICLES).format(''.join(parts))}{after}</body></html>", main
+        yield f"<html><head><title>{escape(title)}</title></head><body>{before}{random.choice(ARTICLES).format(''.join(parts))}{after}</body></html>", main

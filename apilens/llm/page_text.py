@@ -59,7 +59,7 @@ HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()
 SINGLE = frozenset("p h1 h2 h3 h4 h5 h6 td th dt option label legend caption".split())
 #: A time of day, a year, or how long ago something was.
 TIME = re.compile(r"\b\d{1,2}[:h]\d{2}\b|\b(?:19|20)\d\d\b|\bago\b|\b(?:vor|hace|il y a) \d", re.IGNORECASE)
-FEATURES = {name: i for i, name in enumerate(["one", *TAGS, *HINTS, "record", "dated_record", "length", "short", "linked", "some_link", "stop", "rights", "commas", "first"])}
+FEATURES = {name: i for i, name in enumerate(["one", *TAGS, *HINTS, "record", "dated_record", "by_records", "length", "short", "linked", "some_link", "stop", "rights", "commas", "first"])}
 
 
 class Blocks(HTMLParser):
@@ -164,7 +164,7 @@ class Blocks(HTMLParser):
 
 
 def record_marks(records: list[tuple[int, str, str]], record_of: list[int], texts: list[str]) -> list[set[str]]:
-    """For each block: whether it is in one of several like elements side by side that hold some blocks each, and whether a time stands there too."""
+    """For each block: whether it is in one of several like elements side by side that hold some blocks each, whether a time stands there too, and whether it stands beside such elements."""
 
     def around(record: int) -> Iterator[int]:
         for _ in range(4):
@@ -178,10 +178,11 @@ def record_marks(records: list[tuple[int, str, str]], record_of: list[int], text
         held.update(around(own))
         if len(text) < 60 and TIME.search(text):
             dated.update(around(own))
+    lists = {records[r][0] for r in dated if alike[records[r]] > 1 and held[r] > 1} - {0}
     marks = []
     for own in record_of:
         within = [r for r in around(own) if alike[records[r]] > 1 and held[r] > 1]
-        marks.append(({"record"} if within else set()) | ({"dated_record"} if dated.intersection(within) else set()))
+        marks.append(({"record"} if within else set()) | ({"dated_record"} if dated.intersection(within) else set()) | ({"by_records"} if own in lists else set()))
     return marks
 
 
@@ -221,7 +222,7 @@ def train(pages: Iterable[tuple[str, list[str]]]) -> ChainCRF:
             raise ValueError(f"not a block of its page: {left[0]!r}")
         rows.append(block_rows(found))
         lengths.append(len(found))
-    return fit(np.concatenate(rows), np.array(labels), np.array(lengths))
+    return fit(np.concatenate(rows), np.array(labels), np.array(lengths), decay=5e-5)
 
 
 @cache
