@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -47,8 +48,8 @@ class ByteTokens:
         for token, i in ranks.items():
             self.bytes_of[i] = token
 
-    def ids(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+    def ids(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
 
 
 class PieceTokens:
@@ -87,10 +88,20 @@ class Aligned:
     a_ends: np.ndarray
     b_ends: np.ndarray
 
+    @cached_property
+    def ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each token of ``a`` and of ``b`` ends where one of the other kind does, and with it a group."""
+        found = []
+        for own, other in ((self.a_ends, self.b_ends), (self.b_ends, self.a_ends)):
+            marks = np.zeros(int(own[-1]) + 1 if len(own) else 1, bool)
+            marks[other] = True
+            found.append(marks[own])
+        return found[0], found[1]
+
     @cached_property
     def common(self) -> np.ndarray:
-        """Places where tokens of both kinds end: the ends of the groups."""
-        return np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
+        """Places where groups end."""
+        return self.a_ends[self.ends[0]]
 
     def overlaps(self, stretch: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of tokens (numbers in ``a`` and ``b``) that share a byte.
@@ -110,13 +121,15 @@ class Aligned:
             start = end
         return np.concatenate(left), np.concatenate(right)
 
+    @cached_property
     def groups(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of the group that each token of ``a`` and of ``b`` is in."""
-        return np.searchsorted(self.common, self.a_ends), np.searchsorted(self.common, self.b_ends)
+        of_a, of_b = (np.cumsum(ends) - ends for ends in self.ends)
+        return of_a, of_b
 
     def _group_matrices(self) -> tuple[Rows, Rows]:
         """Which group each token of ``a`` is in, and which tokens of ``b`` each group has."""
-        of_a, of_b = self.groups()
+        of_a, of_b = self.groups
         return Rows.ones(np.ones(len(of_a), np.int64), of_a), Rows.ones(np.bincount(of_b, minlength=len(self.common)), np.arange(len(of_b)))
 
     def companions(self) -> np.ndarray:
@@ -138,27 +151,28 @@ class Aligner:
         # Each id as text with what follows it: a comma, or the end of its side of a group.
         self.written = [f"{i}{mark}" for size, marks in ((len(self.a_sizes), ",|"), (len(self.b_sizes), ",;")) for mark in marks for i in range(size)]
 
-    def tokens(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of both kinds; none where the text is null or empty or one of them doesn't give its bytes back."""
-        if not text:
-            return [], []
-        whole = f" {text}".encode()
-        a, b = self.a.ids(f" {text}"), self.b.ids(text)
-        same = b"".join(map(self.a.bytes_of.__getitem__, a)) == whole == b"".join(map(self.b.bytes_of.__getitem__, b))
-        return (a, b) if same else ([], [])
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both kinds; none where the text is null or empty or the pieces don't give its bytes back. Byte-level tokens always do."""
+        b = self.b.ids(text) if text else []
+        if not b or b"".join(map(self.b.bytes_of.__getitem__, b)) != f" {text}".encode():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return self.a.ids(f" {text}"), np.array(b, np.int64)
 
-    def align(self, tokens: list[tuple[list[int], list[int]]]) -> Aligned:
+    def align(self, tokens: list[tuple[np.ndarray, np.ndarray]]) -> Aligned:
         """The tokens of several texts, one after another."""
-        a, b = (np.array([i for one in tokens for i in one[side]], np.int64) for side in (0, 1))
+        a, b = (np.concatenate([one[side] for one in tokens]).astype(np.int64) for side in (0, 1))
         return Aligned(a, b, np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
 
     def groups_written(self, found: Aligned) -> list[str]:
         """The ids of each group, as pieces of text in order: ``a1,a2|b1;``."""
-        of_a, of_b = found.groups()
-        last_a, last_b = np.diff(of_a, append=-1) != 0, np.diff(of_b, append=-1) != 0
-        texts = np.concatenate([found.a + last_a * len(self.a_sizes), found.b + last_b * len(self.b_sizes) + 2 * len(self.a_sizes)])
-        order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
-        return list(map(self.written.__getitem__, texts[order].tolist()))
+        of_a, of_b = found.groups
+        last_a, last_b = found.ends
+        a_to, b_to = (np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(found.common)))]) for of in (of_a, of_b))
+        # A group has its tokens of ``a`` first: each token comes after those of the other kind in earlier groups, or up to its own.
+        texts = np.zeros(len(of_a) + len(of_b), np.int64)
+        texts[np.arange(len(of_a)) + b_to[of_a]] = found.a + last_a * len(self.a_sizes)
+        texts[np.arange(len(of_b)) + a_to[of_b + 1]] = found.b + last_b * len(self.b_sizes) + 2 * len(self.a_sizes)
+        return list(map(self.written.__getitem__, texts.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -175,12 +189,13 @@ ARROW = pa.schema([
 ])
 
 
-def _chunk_rows(number: int, doc_ids: list[int | None], tokens: list[tuple[list[int], list[int]]], by: Aligner) -> Iterator[pa.RecordBatch]:
+def _chunk_rows(number: int, doc_ids: list[int | None], tokens: list[tuple[np.ndarray, np.ndarray]], by: Aligner) -> Iterator[pa.RecordBatch]:
     """One row per document with its links as numbers of pairs, then one row that lists the chunk's pairs."""
     found = by.align(tokens)
     left, right = found.overlaps()
     width = len(by.b_sizes)
-    pairs, link, many = np.unique(found.a[left] * width + found.b[right], return_inverse=True, return_counts=True)
+    link, pairs = pd.factorize(found.a[left] * width + found.b[right])
+    many = np.bincount(link, minlength=len(pairs))
     written = by.groups_written(found)
     n_a, n_b = (np.array([len(one[side]) for one in tokens], np.int64) for side in (0, 1))
     a_to, b_to = np.cumsum(n_a), np.cumsum(n_b)

@@ -82,9 +82,9 @@ class WordTokens:
     def learn(self, pieces: list[str]) -> None:
         """Encode ``pieces``: plain words as such, others as one text, where the place of a token tells its piece."""
         plain = list(filter(None, map(PLAIN.fullmatch, pieces)))
-        words = list({m[1] for m in plain} - self.known.keys())
+        words = list({m[1] for m in plain}.difference(self.known))
         self.known.update(zip(words, self.latin.ids(words)))
-        others = list((set(pieces).difference(m[0] for m in plain) | {m[2] for m in plain}) - self.known.keys())
+        others = list((set(pieces).difference(m[0] for m in plain) | {m[2] for m in plain}).difference(self.known))
         if others:
             found = self.tokenizer.encode(" ".join(others), add_special_tokens=False)
             begins = np.cumsum([0, *(len(p) + 1 for p in others)])
@@ -113,7 +113,7 @@ class WordTokens:
     def _grouped(self, texts: list[list[str]]) -> Iterator[bytes]:
         if len(self.known) > self.limit:
             self.known = {"": b""}
-        new = list(set().union(*texts) - self.known.keys())
+        new = list(set().union(*texts).difference(self.known))
         if new:
             self.learn(new)
         for pieces in texts:
