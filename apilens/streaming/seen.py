@@ -5,6 +5,11 @@ files are read. So the rows that a stream has counted are kept in Parquet
 folders by arrival day, sorted by hour, and each micro-batch is compared only
 with the hours it touches. Nothing is forgotten and nothing is dropped for
 lateness, and executors hold no state that grows with the stream.
+
+Many small batches would leave many small files. So once a day has ``MERGED`` folders
+that are not merged yet, their keys are written to one more folder, and later
+batches read that one instead. As many merged folders are merged in the same way. A
+merge counts only once it is complete, and what it replaces stays where it is.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 
 from apilens.sinks import fs
 
+MERGED = 32
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -37,9 +43,45 @@ class SeenRows:
         self.identity = identity
         self.files_per_day = files_per_day
 
-    def _read(self, days: list[int], schema: str) -> DataFrame:
-        paths = [f"{self.root}/seen_day={d}" for d in days]
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+    def _folders(self, day: int, batch_id: int) -> list[list[str]]:
+        """The folders that together hold the day's rows of batches before ``batch_id``.
+
+        The first list has those of single batches, the next ones those merged once, twice and so on.
+        """
+        merged: dict[int, list[tuple[int, str]]] = {}
+        for name in fs.list_names(self.spark, f"{self.root}/merged/{day}"):
+            times, last, _ = name.split("-")
+            merged.setdefault(int(times), []).append((int(last), f"{self.root}/merged/{day}/{name}"))
+        found, covered = {}, -1
+        for times in sorted(merged, reverse=True):
+            kept = []
+            for last, path in sorted(merged[times]):
+                if last > covered and fs.exists(self.spark, f"{path}/_SUCCESS"):
+                    kept.append(path)
+                    covered = last
+            found[times] = kept
+        single = [int(n.partition("=")[2]) for n in fs.list_names(self.spark, f"{self.root}/seen_day={day}") if n.startswith("seen_batch=")]
+        found[0] = [f"{self.root}/seen_day={day}/seen_batch={b}" for b in sorted(single) if covered < b < batch_id]
+        return [found.get(times, []) for times in range(max(found) + 1)]
+
+    def _keys(self, folders: list[str], schema: str) -> DataFrame:
+        """The hour and identity of the rows in ``folders``."""
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders).select("seen_hour", *self.identity)
+
+    def _merge(self, day: int, batch_id: int, schema: str) -> list[str]:
+        """Merge the day's folders where there are many, and return those to read."""
+        folders = self._folders(day, batch_id)
+        for times, paths in enumerate(folders):
+            if len(paths) < MERGED:
+                continue
+            # Named by the last batch that the merged rows come from.
+            last = max(int(p.rpartition("=")[2]) if not times else int(p.rpartition("/")[2].split("-")[1]) for p in paths)
+            target = f"{self.root}/merged/{day}/{times + 1}-{last}-{uuid.uuid4().hex}"
+            spread = F.pmod(F.xxhash64(*self.identity), F.lit(self.files_per_day))
+            rows = self._keys(paths, schema).distinct().repartition(self.files_per_day, spread)
+            rows.sortWithinPartitions("seen_hour").write.parquet(target)
+            return self._merge(day, batch_id, schema)
+        return [path for paths in folders for path in paths]
 
     def add(self, rows: DataFrame, arrived: str, batch_id: int) -> DataFrame:
         """Store the rows that no earlier batch has brought, and return them.
@@ -59,10 +101,11 @@ class SeenRows:
         stored = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema if f.name != "seen_day")
         stored += ", seen_day int, seen_batch long, seen_attempt string"
         there = set(fs.list_names(self.spark, self.root))
-        if held := [d for d in days if f"seen_day={d}" in there]:
+        keys = ["seen_hour", *self.identity]
+        plain = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema if f.name in keys)
+        if held := [path for d in days if f"seen_day={d}" in there for path in self._merge(d, batch_id, plain)]:
             hours = F.col("seen_hour").between(min(t[1] for t in touched), max(t[2] for t in touched))
-            old = self._read(held, stored).where(hours & (F.col("seen_batch") != batch_id))
-            keys = ["seen_hour", *self.identity]
+            old = self._keys(held, plain).where(hours)
             old = old.select(*[F.col(k).alias(f"old_{k}") for k in keys])
             same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys])
             placed = placed.join(old, same, "left_anti")
@@ -71,4 +114,7 @@ class SeenRows:
         new = placed.repartition("seen_day", spread).sortWithinPartitions("seen_day", "seen_hour")
         new = new.withColumns({"seen_batch": F.lit(batch_id).cast("long"), "seen_attempt": F.lit(attempt)})
         new.write.mode("append").partitionBy("seen_day", "seen_batch", "seen_attempt").parquet(self.root)
-        return self._read(days, stored).where(F.col("seen_attempt") == attempt).select(*columns)
+        own = [f"{self.root}/seen_day={d}/seen_batch={batch_id}" for d in days if fs.exists(self.spark, f"{self.root}/seen_day={d}/seen_batch={batch_id}/seen_attempt={attempt}")]
+        if not own:
+            return rows.where("false")
+        return self.spark.read.schema(stored).option("basePath", self.root).parquet(*own).where(F.col("seen_attempt") == attempt).select(*columns)

@@ -8,6 +8,7 @@ import os
 from apilens.operators import traffic
 from apilens.sources.schemas import REQUEST_LOGS
 from apilens.streaming import reports as sr
+from apilens.streaming import seen as seen_rows
 from apilens.streaming.seen import SeenRows
 from helpers import rows_of
 
@@ -101,3 +102,23 @@ def test_seen_rows(spark, scratch):
     later = rows.union(spark.createDataFrame([(hours[0], "b")], rows.schema))
     assert rows_of(seen.add(later, "hour", 2)) == [(hours[0], "b")]
     assert seen.add(rows.where("false"), "hour", 3).count() == 0
+
+
+def test_many_small_batches_open_few_files(spark, scratch, monkeypatch):
+    """Merged folders take the place of single batches; a merge that stopped half way changes nothing."""
+    monkeypatch.setattr(seen_rows, "MERGED", 3)
+    seen = SeenRows(spark, os.path.join(scratch, "seen"), ["hour", "client"], files_per_day=1)
+    hour = T(2025, 10, 1, 9)
+    batch = lambda *clients: spark.createDataFrame([(hour, c) for c in clients], "hour timestamp_ntz, client int")
+    for i in range(14):
+        assert rows_of(seen.add(batch(i, i, max(0, i - 5)), "hour", i)) == [(hour, i)], i
+    day = (hour - T(1970, 1, 1)).days
+    folders = seen._folders(day, 14)
+    assert all(len(f) <= 3 for f in folders) and len(folders) == 3
+    assert sorted(r.client for r in seen._keys([p for f in folders for p in f], "seen_hour long, hour timestamp_ntz, client int").collect()) == list(range(14))
+    # Left from a stop during a merge: no marker of success.
+    half = os.path.join(scratch, "seen", "merged", str(day), "3-13-stopped")
+    os.makedirs(half)
+    assert seen._folders(day, 14) == [*folders, []]
+    assert seen.add(batch(*range(14)), "hour", 14).count() == 0
+    assert rows_of(seen.add(batch(3, 20), "hour", 15)) == rows_of(seen.add(batch(3, 20), "hour", 15)) == [(hour, 20)]
