@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from apilens.llm.scratch import Scratch
 
 
-def _to_least(edges: DataFrame, both_ways: bool) -> DataFrame:
+def _to_least(edges: DataFrame, both_ways: bool, scratch: Scratch, name: str) -> DataFrame:
     """Link every neighbour of a node to the least of the node and its neighbours.
 
     ``edges`` go from the larger node ``a`` to the smaller ``b``. With ``both_ways``
     a node's larger neighbours are linked anew, else its smaller ones and itself.
+    The least ones are written as table ``name`` before the edges are joined with them:
+    so Spark can split the edges of a node that has very many.
     """
     if both_ways:
         seen = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = seen.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        least = scratch.save(seen.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), name)
         # Each edge as its smaller end sees it: the larger end is what moves.
         moved = edges.select(F.col("b").alias("a"), F.col("a").alias("node")).join(least, "a").select("node", "least")
     else:
-        least = edges.groupBy("a").agg(F.min("b").alias("least"))
+        least = scratch.save(edges.groupBy("a").agg(F.min("b").alias("least")), name)
         moved = edges.join(least, "a").select(F.col("b").alias("node"), "least").unionByName(least.select(F.col("a").alias("node"), "least"))
     return moved.where("node > least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
 
@@ -41,5 +43,7 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         if mark == was or not mark[0]:
             return now.toDF("node", "component")
         was, turn = mark, turn + 1
-        now = scratch.save(_to_least(_to_least(now, both_ways=True), both_ways=False), f"edges-{turn}")
-        scratch.drop(f"edges-{turn - 1}")
+        stars = scratch.save(_to_least(now, True, scratch, f"least-{turn}"), f"stars-{turn}")
+        now = scratch.save(_to_least(stars, False, scratch, f"centres-{turn}"), f"edges-{turn}")
+        for used in (f"edges-{turn - 1}", f"least-{turn}", f"stars-{turn}", f"centres-{turn}"):
+            scratch.drop(used)

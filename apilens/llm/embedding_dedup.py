@@ -289,7 +289,8 @@ def near_vectors(rows: DataFrame, least: float = 0.9, trees: int = 8, leaf: int
     counts = found.groupBy("node").agg(F.sum("others").alias("others"))
     rooted = points.join(groups, "node", "left").join(counts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rooted = scratch.save(rooted.select("embedding", "component", "first", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "rooted")
-    least_id = rooted.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Written before it is joined, so that Spark can split a large group.
+    least_id = scratch.save(rooted.groupBy("component").agg(F.min("first").alias("component_id")), "least-ids")
     placed = scratch.save(rooted.join(least_id, "component").select("embedding", "n_links", "component_id"), "placed")
     return own.join(placed, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),

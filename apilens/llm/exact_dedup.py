@@ -18,6 +18,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Rows of equal content agree on a name within this many parts first, so that a
 #: block which a large share of all documents holds is no single task's work.
 PARTS = 32
+#: Texts are first cut in parts of so many blocks.
+PART_BLOCKS = 64
 
 
 def lower_ascii(text: Column) -> Column:
@@ -51,10 +53,12 @@ def duplicate_groups(docs: DataFrame, block_chars: int = 4096) -> DataFrame:
     text = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), lower_ascii(F.col("text")).alias("text"))
     texts = text.withColumns({"row": F.monotonically_increasing_id(), "text_sha256": F.sha2("text", 256), "blocks": F.greatest(F.lit(1), F.ceil(F.length("text") / block_chars)).cast("long")})
     facts = ["doc_id", "row_key", "text_sha256"]
-    starts = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = texts.select(
-        "row", "blocks", F.struct(*facts).alias("facts"), F.posexplode(F.transform(starts, lambda i: F.substring(F.col("text"), (i * block_chars + 1).cast("int"), F.lit(block_chars)))).alias("place", "block")
-    ).withColumns({"id": F.monotonically_increasing_id(), "facts": F.when(F.col("place") == 0, F.col("facts"))})
+    # Cut in two steps, for finding a place in a text takes as long as the text before it.
+    cut = lambda text, size: F.transform(F.sequence(F.lit(0), F.greatest(F.lit(1), F.ceil(F.length(text) / size)) - 1), lambda i: F.substring(F.col(text), (i * size + 1).cast("int"), F.lit(size)))
+    parts = texts.select("row", "blocks", F.struct(*facts).alias("facts"), F.posexplode(cut("text", PART_BLOCKS * block_chars)).alias("part", "piece"))
+    blocks = parts.select("row", "blocks", "facts", "part", F.posexplode(cut("piece", block_chars)).alias("place", "block"))
+    blocks = blocks.withColumn("place", F.col("part") * PART_BLOCKS + F.col("place")).drop("part")
+    blocks = blocks.withColumns({"id": F.monotonically_increasing_id(), "facts": F.when(F.col("place") == 0, F.col("facts"))})
     level = scratch.save(_named(blocks, ["block"]), "names-0")
     done, depth = level.where("blocks = 1"), 0
     while not (longer := level.where("blocks > 1")).isEmpty():

@@ -186,8 +186,9 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
     marks = scratch.save(marked.groupBy("fingerprint").agg(first), "marks")
     linked = components(close_links(marks.select("fingerprint"), max_bits, scratch), scratch)
     scratch.drop("cells")
-    rooted = marks.join(linked.toDF("fingerprint", "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("least"))
+    rooted = scratch.save(marks.join(linked.toDF("fingerprint", "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
+    # Written before it is joined, so that Spark can split a large group.
+    groups = scratch.save(rooted.groupBy("root").agg(F.min("first").alias("least")), "least")
     groups = scratch.save(rooted.select("fingerprint", "root").join(groups, "root").select("fingerprint", "least"), "groups")
     return marked.join(groups, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("least.doc_id").alias("component_id"),

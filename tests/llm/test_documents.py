@@ -47,6 +47,13 @@ def test_components_of_random_graphs(spark):
         assert found == {n: c for n, c in want.items() if n != c}
 
 
+def test_components_of_a_hub_and_a_chain(spark):
+    """A node with most of the edges, and a long path."""
+    edges = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 5060)]
+    found = components(spark.createDataFrame(edges, "x long, y long"), Scratch(spark)).collect()
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(1, 3000)} | {(i, 5000) for i in range(5001, 5061)}
+
+
 def test_exact_duplicates(odd_docs, no_docs):
     groups = defaultdict(list)
     for doc_id, text in pairs(odd_docs):
