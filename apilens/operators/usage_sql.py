@@ -90,3 +90,19 @@ REQUESTS_DURING_IMPORTS = (
 SELECT CAST(hour(created_at) AS INTEGER) AS hour_of_day, during_import, count(*) AS requests, avg(process_time) AS avg_ms
 FROM marked GROUP BY 1, 2"""
 )
+
+RELATED_RESTAURANTS = r"""
+WITH known AS (
+  SELECT DISTINCT hashed_ip, string_split(path, '/')[4] AS restaurant FROM request_logs
+  WHERE hashed_ip IS NOT NULL AND regexp_full_match(path, '/v[12]/restaurants/[0-9]+(/(.|\n)*)?')
+), sizes AS (SELECT restaurant, count(*) AS clients FROM known GROUP BY 1),
+pairs AS (
+  SELECT a.restaurant, b.restaurant AS related, count(*) AS shared
+  FROM known a JOIN known b ON a.hashed_ip = b.hashed_ip AND a.restaurant <> b.restaurant GROUP BY 1, 2
+), rated AS (
+  SELECT pairs.*, shared::DOUBLE / (a.clients + b.clients - shared) AS similarity
+  FROM pairs JOIN sizes a ON a.restaurant = pairs.restaurant JOIN sizes b ON b.restaurant = related
+)
+SELECT restaurant, CAST(row_number() OVER w AS INTEGER) AS position, related, shared, similarity FROM rated
+WINDOW w AS (PARTITION BY restaurant ORDER BY similarity DESC, shared DESC, related)
+QUALIFY position <= 10"""

@@ -27,6 +27,22 @@ def micros(time: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), col_of(time))
 
 
+def stretch_of(time: str | Column, length: dt.timedelta) -> Column:
+    """Number of the stretch of time, counted from 1970, that a naive timestamp falls in."""
+    return F.floor(micros(time) / F.lit(length // MICROSECOND))
+
+
+def numbered_visits(sums: DataFrame, idle: dt.timedelta) -> DataFrame:
+    """Add ``visit``, a number within the client, to one row per client and stretch of length ``idle``.
+
+    ``first`` and ``last`` are the times of the first and last request in the stretch.
+    """
+    in_turn = Window.partitionBy("hashed_ip").orderBy("first")
+    pause = micros("first") - micros(F.lag("last").over(in_turn))
+    marked = sums.withColumn("opens", F.coalesce(pause > idle // MICROSECOND, F.lit(True)).cast("long"))
+    return marked.withColumn("visit", F.sum("opens").over(in_turn)).drop("opens")
+
+
 def client_visits(logs: DataFrame, idle: dt.timedelta = IDLE, deduplicated: bool = False) -> DataFrame:
     """Visits of each client: its longest runs of requests at most ``idle`` apart.
 
@@ -36,14 +52,10 @@ def client_visits(logs: DataFrame, idle: dt.timedelta = IDLE, deduplicated: bool
     """
     known = logs.where(F.col("hashed_ip").isNotNull() & F.col("created_at").isNotNull())
     req = unique_requests(known, "hashed_ip", "created_at", deduplicated=deduplicated)
-    stretch = F.floor(micros("created_at") / F.lit(idle // MICROSECOND)).alias("stretch")
-    sums = req.groupBy("hashed_ip", stretch).agg(
+    sums = req.groupBy("hashed_ip", stretch_of("created_at", idle).alias("stretch")).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last"), count_rows().alias("requests")
     )
-    in_turn = Window.partitionBy("hashed_ip").orderBy("first")
-    pause = micros("first") - micros(F.lag("last").over(in_turn))
-    marked = sums.withColumn("opens", F.coalesce(pause > idle // MICROSECOND, F.lit(True)).cast("long"))
-    visits = marked.withColumn("visit", F.sum("opens").over(in_turn))
+    visits = numbered_visits(sums, idle)
     return visits.groupBy("hashed_ip", "visit").agg(
         F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("requests").alias("requests")
     ).drop("visit")

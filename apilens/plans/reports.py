@@ -6,9 +6,11 @@ as ``<root>/<table>.parquet``, and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from apilens.operators import approx, checks, imports, jobs, traffic, usage, visits
+from apilens.operators import approx, checks, forecast, imports, jobs, quota, request_paths, restaurants, traffic, usage, visits
 from apilens.sources.tables import Tables
 
 
@@ -289,6 +291,24 @@ def client_visits(spark, root):
     return visits.client_visits(_logs(spark, root))
 
 
+def common_request_paths(spark, root):
+    return request_paths.common_request_paths(_logs(spark, root))
+
+
+def related_restaurants(spark, root):
+    return restaurants.related_restaurants(_logs(spark, root))
+
+
+# ---- capacity planning
+
+def quota_replay(spark, root, capacity=5, refill=dt.timedelta(hours=6)):
+    return quota.quota_replay(_logs(spark, root), capacity, refill)
+
+
+def traffic_forecast(spark, root, cutoff=dt.datetime(2025, 12, 1), days=14):
+    return forecast.traffic_forecast(_logs(spark, root), cutoff, days)
+
+
 # ---- requests and import runs
 
 def data_age_at_request(spark, root):
