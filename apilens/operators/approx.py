@@ -58,11 +58,8 @@ def approx_top_params(logs: DataFrame, k: int = 10, tracked: int = 50_000) -> Da
     Counts are exact while there are fewer than three quarters as many names,
     and off by a small share of all counts beyond that. Ties are broken by name.
     """
-    # Only the few rows with copies are compared in full; the names of all others go straight into the sketch.
-    copied = logs.groupBy("log_id").count().where("count > 1").select("log_id")
-    once = logs.join(copied, "log_id", "left_anti").select("log_id", "params")
-    pairs = once.unionByName(logs.join(copied, "log_id", "left_semi").select("log_id", "params").distinct())
-    pairs = pairs.select(F.explode(param_names("params")).alias("param"))
+    # Names are short, so a task that looks for copies holds little, however long the params are.
+    pairs = logs.select("log_id", F.explode(param_names("params")).alias("param")).distinct()
     # More than k are taken from the sketch, so that ties at the end are settled by name.
     top = pairs.agg(F.expr(f"approx_top_k(param, 1000, {tracked})").alias("top"))
     return (

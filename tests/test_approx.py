@@ -59,3 +59,11 @@ def test_flat_distribution_is_exact(spark):
     logs = spark.createDataFrame(rows, REQUEST_LOGS)
     got = [tuple(r) for r in approx.approx_top_params(logs).collect()]
     assert got == [(f"p{i:02d}", 1) for i in range(10)]
+
+
+def test_copies_of_a_request_count_once(spark):
+    # Made-up requests: each is delivered three times, and one has no names.
+    rows = [(i, None, None, None, None, None, None, None, None, None, None, None, text)
+            for i, text in enumerate(['{"a":1,"b":2}', '{"a":3}', '{}']) for _ in range(3)]
+    got = [tuple(r) for r in approx.approx_top_params(spark.createDataFrame(rows, REQUEST_LOGS)).collect()]
+    assert got == [("a", 2), ("b", 1)]

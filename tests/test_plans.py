@@ -45,6 +45,13 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<log_id:bigint,created_at:timestamp_ntz>" in plan, plan
 
 
+def test_top_params_estimate_neither_sorts_nor_joins_the_log(spark):
+    # Either would hold each request's whole params text in the memory of a task.
+    plan = plan_of(reports.approx_top_params(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1, plan
+    assert "Join" not in plan and "Sort " not in plan, plan
+
+
 def test_session_filters_are_pushed(spark):
     plan = plan_of(geo_jobs.candidate_cities(spark, data_dir("sf0.001")))
     assert "EqualTo(country,FR)" in plan and "IsNotNull(city)" in plan
